@@ -87,7 +87,13 @@ def extremes(
     """
     members = level_members(df, measure, entity)
     if years is not None:
+        # ``years`` holds a handful of rows (a year pair), so it is broadcast.
         members = members.join(F.broadcast(years.select("year").distinct()), "year", "left_semi")
+    return extremes_from_members(members, as_list=as_list)
+
+
+def extremes_from_members(members: DataFrame, *, as_list: bool = True) -> DataFrame:
+    """:func:`extremes` over pre-folded ``year, level, country, n`` member rows."""
     ext = _extreme_structs(members)
     both = ext.select(
         "year",

@@ -43,23 +43,48 @@ def _fields(text: Column) -> Column:
     )
 
 
+def _boundary(df: DataFrame) -> DataFrame:
+    """Emit every row unchanged through a generator.
+
+    A filter on columns computed above this point cannot be rewritten in
+    terms of the expressions below it, so later filters such as
+    ``status = 'good'`` test a plain column instead of repeating the whole
+    parse (which would evaluate it twice and overflow generated methods).
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _classify(
     lines: DataFrame,
     kind: str,
     decoders: list[tuple[str, str]],
 ) -> DataFrame:
-    """Shared classification; ``decoders`` lists (column, decoder kind)."""
+    """Shared classification; ``decoders`` lists (column, decoder kind).
+
+    The work is laid out as successive narrow projections (clean text,
+    split fields, unquote tokens, decode values, classify) so that every
+    expression is evaluated once and each generated method stays small.
+    """
     is_supply = kind == "supply"
     text = tx.clean_line(F.col("line"), F.col("line_no"), strip_bom=not is_supply)
-    staged = lines.select(*_LINE_COLUMNS, text.alias("_text")).withColumn(
-        "_fields", _fields(F.col("_text"))
+    staged = lines.select(*_LINE_COLUMNS, text.alias("_text"))
+    staged = staged.select(*_LINE_COLUMNS, "_text", _fields(F.col("_text")).alias("_fields"))
+    n_expected = len(decoders)
+    tokens = [tx.unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(n_expected)]
+    staged = _boundary(
+        staged.select(
+            *_LINE_COLUMNS,
+            (F.col("_text") == "").alias("_blank"),
+            F.col("_fields").isNull().alias("_broken"),
+            F.size(F.col("_fields")).alias("_n"),
+            *tokens,
+        )
     )
 
-    n_expected = len(decoders)
     values: list[Column] = []
-    problems: list[Column] = []
+    checks: list[Column] = []
     for position, (name, decoder) in enumerate(decoders):
-        token = tx.unquote(F.get(F.col("_fields"), position))
+        token = F.col(f"_t{position}")
         if decoder == "text":
             values.append(token.alias(name))
             continue
@@ -70,31 +95,30 @@ def _classify(
         else:
             value, ok = tx.decimal_or_missing(token)
         values.append(value.alias(name))
-        problems.append(F.when(~ok, F.lit(f"{name} is not {_expected(decoder)}")))
+        checks.append(F.when(~ok, F.lit(f"{name} is not {_expected(decoder)}")).alias(f"_p{position}"))
+    names = [n for n, _ in decoders]
+    staged = _boundary(staged.select(*_LINE_COLUMNS, "_blank", "_broken", "_n", *values, *checks))
 
-    n_fields = F.size(F.col("_fields"))
-    status = (
-        F.when(F.lit(is_supply) & (F.col("line_no") == 1), F.lit(HEADER))
-        .when(F.col("_text") == "", F.lit(BLANK))
-        .when(F.col("_fields").isNull(), F.lit(BAD))
-        .when(n_fields != n_expected, F.lit(BAD))
-        .when(F.coalesce(*problems).isNotNull(), F.lit(BAD))
-        .otherwise(F.lit(GOOD))
-    )
+    problem_cols = [c for c in staged.columns if c.startswith("_p")]
+    problem = F.coalesce(*[F.col(c) for c in problem_cols])
     reason = (
-        F.when(F.col("_status") != BAD, F.lit(None).cast("string"))
-        .when(F.col("_fields").isNull(), F.lit("broken quoting"))
-        .when(
-            n_fields != n_expected,
-            F.format_string(f"expected {n_expected} fields, found %d", n_fields),
-        )
-        .otherwise(F.coalesce(*problems))
+        F.when(F.col("_broken"), F.lit("broken quoting"))
+        .when(F.col("_n") != n_expected, F.format_string(f"expected {n_expected} fields, found %d", F.col("_n")))
+        .otherwise(problem)
     )
-    typed = staged.select(*_LINE_COLUMNS, "_text", "_fields", *values).withColumn(
-        "_status", status
+    header = F.lit(is_supply) & (F.col("line_no") == 1)
+    status = (
+        F.when(header, F.lit(HEADER))
+        .when(F.col("_blank"), F.lit(BLANK))
+        .when(reason.isNotNull(), F.lit(BAD))
+        .otherwise(F.lit(GOOD))
     )
-    return typed.withColumn("reason", reason).withColumnRenamed("_status", "status").drop(
-        "_text", "_fields"
+    typed = staged.select(*_LINE_COLUMNS, *names, reason.alias("_reason"), status.alias("status"))
+    return typed.select(
+        *_LINE_COLUMNS,
+        *names,
+        "status",
+        F.when(F.col("status") == BAD, F.col("_reason")).alias("reason"),
     )
 
 
