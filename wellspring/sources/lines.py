@@ -54,6 +54,23 @@ def _boundary(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread a batch input read from fewer files than the cluster has cores.
+
+    Parsing is CPU-bound, and a Parquet file with one row group is read by
+    one task.  When the input has fewer files than the default parallelism,
+    a round-robin repartition lets every core parse; large inputs (many
+    files) are left untouched, so no shuffle is added at scale.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    files = lines.inputFiles()
+    if 0 < len(files) < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _classify(
     lines: DataFrame,
     kind: str,
@@ -67,7 +84,7 @@ def _classify(
     """
     is_supply = kind == "supply"
     text = tx.clean_line(F.col("line"), F.col("line_no"), strip_bom=not is_supply)
-    staged = lines.select(*_LINE_COLUMNS, text.alias("_text"))
+    staged = spread_small_input(lines).select(*_LINE_COLUMNS, text.alias("_text"))
     staged = staged.select(*_LINE_COLUMNS, "_text", _fields(F.col("_text")).alias("_fields"))
     n_expected = len(decoders)
     tokens = [tx.unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(n_expected)]
