@@ -43,6 +43,20 @@ def test_keep_quotes_keeps_quote_characters(spark, scratch):
     assert kept == '"Dune"'
 
 
+def test_strict_read_fails_on_malformed_or_null_keys(spark, scratch):
+    # Made-up broken files for the test.
+    bad_number = _write(scratch, "bad.csv", "AAA,Alder,2000,x,1,1,1,1\n")
+    null_year = _write(scratch, "null.csv", "AAA,Alder,-,1,1,1,1,1\n")
+    # A full read drops the malformed line (a bare count() would not parse it).
+    assert T.read_access_csv_files(spark, bad_number).collect() == []
+    with pytest.raises(Exception):
+        T.read_access_csv_files(spark, bad_number, validate=True)
+    with pytest.raises(T.InvalidTable):
+        T.read_access_csv_files(spark, null_year, validate=True)
+    good = _write(scratch, "good.csv", ACCESS_CSV)
+    assert T.read_access_csv_files(spark, good, validate=True).count() == 16
+
+
 def test_decode_missing_turns_dash_into_null(spark):
     df = spark.createDataFrame([("A", "-", "-"), ("B", "7", "-0.1"), ("C", "-5", "2.5")], "code string, n string, x string")
     got = {r["code"]: (r["n"], r["x"]) for r in T.decode_missing(df, ["n"], ["x"]).collect()}

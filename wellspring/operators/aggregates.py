@@ -72,6 +72,20 @@ def coverage_by_country_year(
     )
 
 
+def coverage_share(
+    df: DataFrame, measure: str = "basic", threshold: int = FULL, entity: str = "country"
+) -> DataFrame:
+    """Per entity and year: observed rows, rows at ``threshold`` and their share.
+
+    ``full_share`` is ``n_full / n_observed`` (NULL without observed rows), so
+    entities of very different sizes can be compared.
+    """
+    return df.groupBy(entity, "year").agg(
+        F.count(measure).alias("n_observed"),
+        _full(measure, threshold).alias("n_full"),
+    ).withColumn("full_share", F.col("n_full") / F.nullif(F.col("n_observed"), F.lit(0)))
+
+
 def level_members(
     df: DataFrame, measure: str = "basic", entity: str = "country", period: str = "year"
 ) -> DataFrame:

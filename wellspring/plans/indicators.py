@@ -73,6 +73,11 @@ def coverage_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.coverage_by_country_year(access_levels(spark, tables_dir))
 
 
+def coverage_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and year, the share of observed area rows at full basic coverage."""
+    return agg.coverage_share(access_levels(spark, tables_dir))
+
+
 def level_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.level_index(access_levels(spark, tables_dir), COMPARISON_YEAR)
 
@@ -178,6 +183,11 @@ def area_level_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.area_level_change(access_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR)
 
 
+def supply_level_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, safely managed water in the base and comparison years and its change."""
+    return change.area_level_change(supply_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR, "safely_managed")
+
+
 def reached_full_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.reached_full_coverage(access_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR, FULL)
 

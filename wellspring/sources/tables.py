@@ -48,12 +48,12 @@ def supply_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SUPPLY_LINES_TABLE)
 
 
-def _csv_reader(spark: SparkSession, keep_quotes: bool):
+def _csv_reader(spark: SparkSession, keep_quotes: bool, validate: bool):
     reader = (
         spark.read.option("sep", ",")
         .option("nullValue", MISSING_MARK)
         .option("escape", '"')
-        .option("mode", "DROPMALFORMED")
+        .option("mode", "FAILFAST" if validate else "DROPMALFORMED")
         .option("encoding", "UTF-8")
     )
     if keep_quotes:
@@ -61,31 +61,55 @@ def _csv_reader(spark: SparkSession, keep_quotes: bool):
     return reader
 
 
+class InvalidTable(ValueError):
+    """Raised by a strict read when a key column holds a NULL."""
+
+
+def require_keys(df: DataFrame, keys: tuple[str, ...] = ("code", "country", "year")) -> DataFrame:
+    """Parse every column once and fail if any key column holds a NULL.
+
+    One aggregate counts every column (which forces a full parse, so a
+    malformed field fails the read) and the NULLs of each key column.
+    """
+    counts = df.agg(
+        *[F.count(c).alias(f"n_{c}") for c in df.columns],
+        *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in keys],
+    ).first()
+    bad = [k for k in keys if counts[f"null_{k}"]]
+    if bad:
+        raise InvalidTable(f"NULL values in key columns: {', '.join(bad)}")
+    return df
+
+
 def read_access_csv_files(
-    spark: SparkSession, paths: str | list[str], keep_quotes: bool = False
+    spark: SparkSession, paths: str | list[str], keep_quotes: bool = False, validate: bool = False
 ) -> DataFrame:
     """Read headerless eight-column access CSV files with Spark's CSV reader.
 
     ``-`` is the missing-value marker; malformed lines are dropped.  With
     ``keep_quotes`` quote characters are kept as part of the text, as a plain
-    comma split would.
+    comma split would.  With ``validate`` a malformed line or a NULL code,
+    country or year fails the read instead.
     """
-    return _csv_reader(spark, keep_quotes).schema(ACCESS_SCHEMA).csv(paths, header=False)
+    df = _csv_reader(spark, keep_quotes, validate).schema(ACCESS_SCHEMA).csv(paths, header=False)
+    return require_keys(df) if validate else df
 
 
 def read_supplies_csv_files(
-    spark: SparkSession, paths: str | list[str], keep_quotes: bool = False
+    spark: SparkSession, paths: str | list[str], keep_quotes: bool = False, validate: bool = False
 ) -> DataFrame:
     """Read nine-column supply CSV files; each file's header line is skipped.
 
-    Columns bind by position, whatever the header says.
+    Columns bind by position, whatever the header says.  ``validate`` as for
+    :func:`read_access_csv_files`.
     """
-    return (
-        _csv_reader(spark, keep_quotes)
+    df = (
+        _csv_reader(spark, keep_quotes, validate)
         .option("enforceSchema", True)
         .schema(SUPPLY_SCHEMA)
         .csv(paths, header=True)
     )
+    return require_keys(df) if validate else df
 
 
 def decode_missing(df: DataFrame, int_columns: list[str], double_columns: list[str]) -> DataFrame:
