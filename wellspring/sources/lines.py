@@ -55,20 +55,22 @@ def _boundary(df: DataFrame) -> DataFrame:
 
 
 def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread a batch input read from fewer files than the cluster has cores.
+    """Spread a batch input read in fewer splits than the cluster has cores.
 
     Parsing is CPU-bound, and a Parquet file with one row group is read by
-    one task.  When the input has fewer files than the default parallelism,
+    one task.  When the input has fewer splits than the default parallelism,
     a round-robin repartition lets every core parse; large inputs (many
-    files) are left untouched, so no shuffle is added at scale.
+    splits) are left untouched, so no shuffle is added at scale.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    files = lines.inputFiles()
-    if 0 < len(files) < cores:
-        return lines.repartition(cores)
-    return lines
+    try:
+        # The split count is planning metadata kept in the JVM; no rows are read.
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def _classify(
