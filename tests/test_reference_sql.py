@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL returns, on DuckDB."""
+"""Every job with expected SQL returns what the SQL returns, on DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from wellspring.plans import deliveries, indicators
-from wellspring.plans.sql import available, reference_sql
+from wellspring.plans.sql import available, expected_sql
 
 TABLES = ["access_levels", "supply_levels", "access_lines", "supply_lines"]
 
@@ -26,9 +26,9 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     path = data_dir(folder)
     df = _job(name)(spark, path)
-    rel = _duck(path).sql(reference_sql(name))
+    rel = _duck(path).sql(expected_sql(name))
     assert df.columns == rel.columns
     assert_same_rows(df, rel.fetchall())
