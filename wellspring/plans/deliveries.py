@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.time import utc_month_start
+from wellspring.operators.joins import broadcast_if_small
 from wellspring.schemas import ACCESS_MEASURES, SUPPLY_MEASURES
 from wellspring.session import work_dir
 from wellspring.sources import lines as L
@@ -172,8 +173,10 @@ def late_arrivals(
     before = within.join(earlier_months, "month").select(
         "received_at", F.greatest("before_in_month", "before_month").alias("max_year_before")
     )
+    # One row per arrival instant: broadcast when its size allows, so the
+    # lines (of which one delivery may hold very many) are never shuffled.
     return (
-        good.join(before, "received_at")
+        good.join(broadcast_if_small(before), "received_at")
         .where(F.col("year") <= F.col("max_year_before") - min_lag)
         .select("line_id", "file_name", "received_at", "year", "max_year_before")
     )
@@ -204,9 +207,17 @@ def write_current_table(df: DataFrame, table: str, buckets: int = 16) -> None:
     """Write a keyed current table, bucketed and sorted by ``(code, year)``.
 
     Bucketing lets later joins and lookups on the key skip the shuffle.
-    Rerunning replaces the table.
+    Hash-partitioning by the key into as many partitions as buckets first
+    makes each task write exactly one bucket file.  Rerunning replaces the
+    table.
     """
-    df.write.mode("overwrite").bucketBy(buckets, "code", "year").sortBy("code", "year").saveAsTable(table)
+    (
+        df.repartition(buckets, "code", "year")
+        .write.mode("overwrite")
+        .bucketBy(buckets, "code", "year")
+        .sortBy("code", "year")
+        .saveAsTable(table)
+    )
 
 
 def write_partitioned_by_year(df: DataFrame, table: str) -> None:
