@@ -150,3 +150,37 @@ def test_results_do_not_depend_on_partitioning(access):
 def test_histogram_counts_sum_to_observed_rows(supply):
     total = sum(r["count"] for r in agg.level_histogram(supply, 1995).collect())
     assert total == supply.where("year = 1995 AND access_on_premises IS NOT NULL").count()
+
+
+def test_table_gate_rejects_a_table_with_violations(spark, access):
+    from wellspring.operators import quality
+
+    doubled = access.unionAll(access.limit(1))
+    report = quality.validate_access_table(doubled, ["basic", "limited", "unimproved", "surface"])
+    rules = {r["rule"]: (r["n_violations"], r["passed"]) for r in report.collect()}
+    assert rules["repeated_key"] == (1, False)
+    assert rules["null_code"] == (0, True)
+    with pytest.raises(quality.TableRejected):
+        quality.require_valid(report)
+    clean = quality.validate_access_table(access, ["basic", "limited", "unimproved", "surface"])
+    assert quality.require_valid(clean) is clean
+
+
+def test_extremes_report_needs_two_years(access):
+    assert groups.extremes_report(access.where("year = 1996")).collect() == []
+    got = groups.extremes_report(access).collect()
+    assert {(r["year"], r["extreme"]) for r in got} == {(1995, "lowest"), (1995, "highest"), (1996, "lowest"), (1996, "highest")}
+
+
+def test_coverage_of_all_measures_adds_up(spark, access, supply):
+    tables = {"access_levels": (access, ["basic", "surface"]), "supply_levels": (supply, ["piped"])}
+    for r in agg.coverage_all_measures(tables).collect():
+        df = access if r["source"] == "access_levels" else supply
+        assert r["n_below"] + r["n_full"] + r["n_above"] + r["n_missing"] == df.where(f"year = {r['year']}").count()
+
+
+def test_as_list_false_keeps_groups_long(access):
+    long = groups.extremes(access, as_list=False).where("year = 1995 AND extreme = 'highest'").collect()
+    assert sorted((r["country"], r["n"]) for r in long) == [("Cedar", 1), ("Elm", 1), ("Gum", 1)]
+    idx = agg.level_index(access, 1995, as_list=False).where("level = 15").collect()
+    assert sorted(r["country"] for r in idx) == ["Alder", "Birch"]

@@ -252,27 +252,33 @@ def ingest_supply_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_access_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed access rows of every good line of the delivered access files."""
     return read_csv_lines(T.access_lines(spark, tables_dir), "access")
 
 
 def read_supplies_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed supply rows of every good data line of the delivered supply files."""
     return read_csv_lines(T.supply_lines(spark, tables_dir), "supply")
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line, access or supply, that cannot be read as a data row."""
     return malformed(T.access_lines(spark, tables_dir), T.supply_lines(spark, tables_dir))
 
 
 def delivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: arrival, lines, good rows, bad lines and years covered."""
     return delivery_audit(T.access_lines(spark, tables_dir), T.supply_lines(spark, tables_dir))
 
 
 def monthly_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and calendar month of arrival: files, lines, good and bad lines."""
     tz = spark.conf.get("spark.sql.session.timeZone")
     return monthly_arrivals(T.access_lines(spark, tables_dir), T.supply_lines(spark, tables_dir), tz)
 
 
 def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good access lines five or more years older than data already delivered."""
     tz = spark.conf.get("spark.sql.session.timeZone")
     return late_arrivals(T.access_lines(spark, tables_dir), 5, tz)
 
