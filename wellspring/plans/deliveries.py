@@ -176,7 +176,7 @@ def late_arrivals(
     # One row per arrival instant: broadcast when its size allows, so the
     # lines (of which one delivery may hold very many) are never shuffled.
     return (
-        good.join(broadcast_if_small(before), "received_at")
+        good.join(broadcast_if_small(before, materialize=True), "received_at")
         .where(F.col("year") <= F.col("max_year_before") - min_lag)
         .select("line_id", "file_name", "received_at", "year", "max_year_before")
     )
