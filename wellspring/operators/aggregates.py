@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.names import distinct_sorted, expand_sorted, name_count
+from wellspring.functions.reshape import stack_blocks
 
 FULL = 100
 
@@ -164,22 +165,6 @@ def level_histogram_by_year(df: DataFrame, measure: str = "access_on_premises")
     return df.where(F.col(measure).isNotNull()).groupBy("year", measure).count()
 
 
-def _stack(df: DataFrame, keys: list[str], blocks: dict[str, list[Column]], names: list[str]) -> DataFrame:
-    """Turn one wide row per key into one row per block label.
-
-    ``blocks`` maps a label to the columns it contributes, in ``names`` order.
-    """
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(label).alias("label"), *[c.alias(n) for c, n in zip(cols, names)])
-                for label, cols in blocks.items()
-            ]
-        )
-    ).alias("r")
-    return df.select(*keys, rows).select(*keys, "r.*")
-
-
 def coverage_all_measures(tables: dict[str, tuple[DataFrame, list[str]]], threshold: int = FULL) -> DataFrame:
     """Below / at / above ``threshold`` and missing counts per table, measure and year.
 
@@ -202,7 +187,7 @@ def coverage_all_measures(tables: dict[str, tuple[DataFrame, list[str]]], thresh
         blocks = {
             m: [F.col(f"{m}__{k}") for k in ("below", "full", "above", "missing")] for m in measures
         }
-        long = _stack(wide, ["year"], blocks, ["n_below", "n_full", "n_above", "n_missing"])
+        long = stack_blocks(wide, ["year"], blocks, ["n_below", "n_full", "n_above", "n_missing"])
         parts.append(
             long.select(
                 F.lit(source).alias("source"),
@@ -238,7 +223,7 @@ def missing_value_profile(
             *[F.count_if(F.col(c).isNull()).alias(f"{c}__null") for c in columns],
         )
         blocks = {c: [F.col(f"{c}__null")] for c in columns}
-        long = _stack(wide, ["year", "__rows", "__all_missing"], blocks, ["n_null"])
+        long = stack_blocks(wide, ["year", "__rows", "__all_missing"], blocks, ["n_null"])
         parts.append(
             long.select(
                 F.lit(source).alias("source"),

@@ -11,7 +11,7 @@ the extreme groups, flagging in which year each name appears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.names import expand_sorted, name_count
@@ -211,11 +211,9 @@ def movement_consecutive_years(df: DataFrame, measure: str = "basic", entity: st
     year without observed values still breaks the chain (and its pairs give
     no rows).
     """
+    # The distinct years form a tiny table; ordering them needs no partitioning.
     years = df.select("year").distinct()
-    with_next = years.select(
-        "year",
-        F.lead("year").over(_years_window()).alias("next_year"),
-    )
+    with_next = years.select("year", F.lead("year").over(Window.orderBy("year")).alias("next_year"))
     members = _extreme_members(df, measure, entity, None)
     # Each member counts once as a base-year member and once as a comparison member.
     as_base = members.join(with_next.where(F.col("next_year").isNotNull()), "year").select(
@@ -239,13 +237,6 @@ def movement_consecutive_years(df: DataFrame, measure: str = "basic", entity: st
     )
 
 
-def _years_window():
-    from pyspark.sql import Window
-
-    # The distinct years form a tiny table; ordering them needs no partitioning.
-    return Window.orderBy("year")
-
-
 def _group_flags(df: DataFrame, base_year: int, comparison_year: int, level: int, measure: str, entity: str) -> DataFrame:
     at_level = df.where(
         F.col("year").isin(base_year, comparison_year) & (F.col(measure) == level) & F.col(entity).isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.operators.aggregates import _stack
+from wellspring.functions.reshape import stack_blocks
 
 KEY = ["code", "year"]
 
@@ -59,7 +59,7 @@ def out_of_range_values(tables: dict[str, tuple[DataFrame, list[str]]], low: int
         for b in bad[1:]:
             any_bad = any_bad | b
         flagged = df.where(any_bad).select("code", "year", *measures)
-        long = _stack(flagged, ["code", "year"], {m: [F.col(m)] for m in measures}, ["value"])
+        long = stack_blocks(flagged, ["code", "year"], {m: [F.col(m)] for m in measures}, ["value"])
         parts.append(
             long.where((F.col("value") < low) | (F.col("value") > high)).select(
                 F.lit(source).alias("source"), "code", "year", F.col("label").alias("measure"), "value"
@@ -160,7 +160,7 @@ def validate_access_table(df: DataFrame, shares: list[str], low: int = 0, high:
         F.sum(F.col("n") - 1).alias("repeated_key"),
         F.sum("out_of_range").alias("out_of_range"),
     )
-    long = _stack(totals, [], {r: [F.coalesce(F.col(r), F.lit(0)).cast("long")] for r in ACCESS_RULES}, ["n_violations"])
+    long = stack_blocks(totals, [], {r: [F.coalesce(F.col(r), F.lit(0)).cast("long")] for r in ACCESS_RULES}, ["n_violations"])
     return long.select(F.col("label").alias("rule"), "n_violations", (F.col("n_violations") == 0).alias("passed"))
 
 
