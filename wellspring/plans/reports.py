@@ -2,13 +2,15 @@
 
 Each program ingests the delivered files once (a written table cuts the
 lineage, so every section reads typed Parquet rather than re-parsing text),
-then derives its sections as DataFrames.  Small sections (counts, years,
-per-year coverage, extremes) can be collected for display with ``summary()``.
+then derives its sections as DataFrames and writes each as a report table.
+Small sections (counts, years, per-year coverage, extremes) can also be
+collected for display with ``summary()``.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,15 @@ class AccessReport:
         """Names that left the lowest and the highest group between the two first years."""
         return groups.movement_report(self.rows)
 
+    def sections(self) -> dict[str, DataFrame]:
+        return {
+            "row_count": self.row_count,
+            "years": self.years,
+            "coverage": self.coverage,
+            "extremes": self.extremes,
+            "movement": self.movement,
+        }
+
     def summary(self) -> dict:
         """The small sections, collected: total rows, years, coverage and extremes."""
         return {
@@ -87,6 +98,14 @@ class SuppliesReport:
         """Piped and non-piped shares through SQL over a registered view."""
         return selection.distribution_sql(self.spark, self.rows, "water_supplies")
 
+    def sections(self) -> dict[str, DataFrame]:
+        return {
+            "ranking": self.ranking,
+            "histogram": self.histogram,
+            "typed": self.typed,
+            "distribution": self.distribution,
+        }
+
     def summary(self, n: int = 20) -> dict:
         return {
             "first_ranked": [r.asDict() for r in self.ranking.limit(n).collect()],
@@ -94,10 +113,18 @@ class SuppliesReport:
         }
 
 
+def write_sections(sections: dict[str, DataFrame], folder: str) -> None:
+    """Write every section of a report as its own Parquet table under ``folder``."""
+    for name, df in sections.items():
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+
+
 def access_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the access program end to end and return who left the extreme groups."""
-    ingest = ingest_lines(spark, T.access_lines(spark, tables_dir), "access", work_dir(spark, "access-report"))
+    folder = work_dir(spark, "access-report")
+    ingest = ingest_lines(spark, T.access_lines(spark, tables_dir), "access", os.path.join(folder, "lines"))
     report = AccessReport(ingest.typed(spark).drop("line_id"))
+    write_sections(report.sections(), os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("access report: %s", report.summary())
     return report.movement
@@ -105,8 +132,10 @@ def access_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the supplies program end to end and return the on-premises histogram for 2000."""
-    ingest = ingest_lines(spark, T.supply_lines(spark, tables_dir), "supply", work_dir(spark, "supplies-report"))
+    folder = work_dir(spark, "supplies-report")
+    ingest = ingest_lines(spark, T.supply_lines(spark, tables_dir), "supply", os.path.join(folder, "lines"))
     report = SuppliesReport(spark, ingest.typed(spark).drop("line_id"))
+    write_sections(report.sections(), os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("supplies report: %s", report.summary())
     return report.histogram
