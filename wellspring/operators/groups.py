@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions.names import expand_sorted, name_count
 from wellspring.operators.aggregates import FULL, level_members
+from wellspring.operators.joins import broadcast_if_small
 
 LOWEST, HIGHEST = "lowest", "highest"
 
@@ -144,13 +145,48 @@ def extremes_report(
     return extremes(df, measure, entity, years=_pair_years(pair))
 
 
-def _extreme_members(df: DataFrame, measure: str, entity: str, years: DataFrame | None) -> DataFrame:
-    """Distinct names of each year's extreme groups: ``year, extreme, country``.
+def _year_bounds(df: DataFrame, measure: str, years: DataFrame | None = None) -> DataFrame:
+    """Per year with an observed value: its minimum ``lo`` and maximum ``hi``.
 
-    NULL names are kept here so that a group made only of unnamed rows still
-    marks its year as observed; callers drop them before comparing names.
+    One row per year, so the result is tiny whatever the table size.
     """
-    return extremes(df, measure, entity, years=years, as_list=False).select("year", "extreme", "country")
+    rows = df.where(F.col(measure).isNotNull())
+    if years is not None:
+        rows = rows.join(F.broadcast(years.select("year").distinct()), "year", "left_semi")
+    return rows.groupBy("year").agg(F.min(measure).alias("lo"), F.max(measure).alias("hi"))
+
+
+def _members_at_bounds(df: DataFrame, bounds: DataFrame, measure: str, entity: str) -> DataFrame:
+    """``year, extreme, country`` of every row at its year's minimum or maximum.
+
+    ``bounds`` has a handful of rows per year and is broadcast, so rows are
+    matched where they are read and never shuffled; a row at a level that is
+    both minimum and maximum belongs to both groups.
+    """
+    m = F.col(measure)
+    at = df.where(m.isNotNull()).select("year", measure, F.col(entity).alias("country")).join(
+        F.broadcast(bounds), "year"
+    )
+    return (
+        at.where((m == F.col("lo")) | (m == F.col("hi")))
+        .select(
+            "year",
+            F.explode(
+                F.array_compact(
+                    F.array(
+                        F.when(m == F.col("lo"), F.lit(LOWEST)),
+                        F.when(m == F.col("hi"), F.lit(HIGHEST)),
+                    )
+                )
+            ).alias("extreme"),
+            "country",
+        )
+    )
+
+
+def _seen_by_extreme(years: DataFrame) -> DataFrame:
+    """Each row of ``years`` once per extreme (a tiny table of observed years)."""
+    return years.select("*", F.explode(F.array(F.lit(LOWEST), F.lit(HIGHEST))).alias("extreme"))
 
 
 def movement(
@@ -166,18 +202,26 @@ def movement(
     of the same extreme; ``entered``: the reverse.  Leaving does not imply a
     changed value: the extreme may have moved, or the name may be unobserved
     in the comparison year.  No rows unless both years have observed values.
+
+    The plan reads the table twice (the year bounds, then the rows at them),
+    never shuffles raw rows and aggregates only the distinct names of the
+    two years' extreme groups.
     """
     roles = _pair_years(pair)
-    members = _extreme_members(df, measure, entity, roles).join(F.broadcast(roles), "year")
+    bounds = _year_bounds(df, measure, roles)
+    members = _members_at_bounds(df, bounds, measure, entity).join(F.broadcast(roles), "year")
     flags = members.where(F.col("country").isNotNull()).groupBy("extreme", "country").agg(
         F.max(F.col("role") == "base").alias("in_base"),
         F.max(F.col("role") == "comparison").alias("in_comparison"),
     )
-    # Both years must be observed: each has an extreme group iff it has a value.
-    observed = members.groupBy("extreme").agg(
-        F.max(F.col("role") == "base").alias("base_seen"),
-        F.max(F.col("role") == "comparison").alias("comparison_seen"),
-    ).where(F.col("base_seen") & F.col("comparison_seen")).select("extreme")
+    # Both years must be observed: a year has bounds only if it has a value.
+    observed = (
+        _seen_by_extreme(bounds.join(F.broadcast(roles), "year"))
+        .groupBy("extreme")
+        .agg(F.count_distinct("role").alias("n_roles"))
+        .where(F.col("n_roles") == 2)
+        .select("extreme")
+    )
     flags = flags.join(F.broadcast(observed), "extreme", "left_semi")
     parts = []
     if "left" in directions:
@@ -209,30 +253,40 @@ def movement_consecutive_years(df: DataFrame, measure: str = "basic", entity: st
 
     Consecutive pairs come from the distinct years of the whole table, so a
     year without observed values still breaks the chain (and its pairs give
-    no rows).
+    no rows).  Year tables (distinct years, per-year bounds) have one row per
+    year; they are written to the checkpoint folder, counted and broadcast,
+    so the rows at the bounds are matched where they are read.
     """
     # The distinct years form a tiny table; ordering them needs no partitioning.
     years = df.select("year").distinct()
-    with_next = years.select("year", F.lead("year").over(Window.orderBy("year")).alias("next_year"))
-    members = _extreme_members(df, measure, entity, None)
-    # Each member counts once as a base-year member and once as a comparison member.
-    as_base = members.join(with_next.where(F.col("next_year").isNotNull()), "year").select(
+    pairs = broadcast_if_small(
+        years.select("year", F.lead("year").over(Window.orderBy("year")).alias("next_year")).where(
+            F.col("next_year").isNotNull()
+        ),
+        materialize=True,
+    )
+    bounds = broadcast_if_small(_year_bounds(df, measure), materialize=True)
+    members = _members_at_bounds(df, bounds, measure, entity).where(F.col("country").isNotNull())
+    # Each member is a base member of the pair starting at its year and a
+    # comparison member of the pair ending at its year.
+    as_base = members.join(pairs, "year").select(
         F.col("year").alias("base_year"), F.col("next_year").alias("comparison_year"), "extreme", "country", F.lit(True).alias("b")
     )
-    as_comparison = members.join(
-        with_next.where(F.col("next_year").isNotNull()).select(F.col("year").alias("base_year"), F.col("next_year").alias("year")),
-        "year",
-    ).select("base_year", F.col("year").alias("comparison_year"), "extreme", "country", F.lit(False).alias("b"))
-    tagged = as_base.unionByName(as_comparison)
-    flags = tagged.where(F.col("country").isNotNull()).groupBy("base_year", "comparison_year", "extreme", "country").agg(
+    ending = pairs.select(F.col("next_year").alias("year"), F.col("year").alias("base_year"))
+    as_comparison = members.join(ending, "year").select(
+        "base_year", F.col("year").alias("comparison_year"), "extreme", "country", F.lit(False).alias("b")
+    )
+    flags = as_base.unionByName(as_comparison).groupBy("base_year", "comparison_year", "extreme", "country").agg(
         F.max("b").alias("in_base"), F.max(~F.col("b")).alias("in_comparison")
     )
-    observed = tagged.groupBy("base_year", "extreme").agg(
-        F.max("b").alias("base_seen"), F.max(~F.col("b")).alias("comparison_seen")
-    ).where(F.col("base_seen") & F.col("comparison_seen")).select("base_year", "extreme")
+    # A pair counts only when its comparison year has observed values (the
+    # base year does whenever it has members).
+    observed_pairs = pairs.join(bounds.select(F.col("year").alias("next_year")), "next_year", "left_semi").select(
+        F.col("year").alias("base_year")
+    )
     return (
         flags.where(F.col("in_base") & ~F.col("in_comparison"))
-        .join(observed, ["base_year", "extreme"], "left_semi")
+        .join(observed_pairs, "base_year", "left_semi")
         .select("base_year", "comparison_year", "extreme", "country")
     )
 
