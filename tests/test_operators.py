@@ -184,3 +184,32 @@ def test_as_list_false_keeps_groups_long(access):
     assert sorted((r["country"], r["n"]) for r in long) == [("Cedar", 1), ("Elm", 1), ("Gum", 1)]
     idx = agg.level_index(access, 1995, as_list=False).where("level = 15").collect()
     assert sorted(r["country"] for r in idx) == ["Alder", "Birch"]
+
+
+def test_full_means_exactly_the_threshold(spark):
+    # Made-up rows: one above 100, one missing, repeats of one area.
+    rows = [
+        ("A", "Ash", 2000, 101, None, None, None, None),
+        ("B", "Box", 2000, 100, None, None, None, None),
+        ("B", "Box", 2000, 100, None, None, None, None),
+        ("C", "Cork", 2000, 99, None, None, None, None),
+        ("D", "Date", 2000, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, ACCESS_SCHEMA)
+    got = agg.coverage_by_year(df).first()
+    assert (got["n_restricted"], got["n_full"]) == (1, 2)
+    high = groups.highest_group(df, 2000).first()
+    assert (high["level"], high["n_countries"], high["countries"]) == (101, 1, ["Ash"])
+
+
+def test_level_index_lists_sum_to_observed_rows(access):
+    for year in (1995, 1996):
+        sizes = sum(len(r["countries"]) for r in agg.level_index(access, year).collect())
+        named = access.where(f"year = {year} AND basic IS NOT NULL AND country IS NOT NULL").count()
+        assert sizes == named
+
+
+def test_movement_does_not_depend_on_partitioning(access):
+    a = sorted(map(tuple, groups.movement_between_years(access, 1995, 1996).collect()))
+    b = sorted(map(tuple, groups.movement_between_years(access.repartition(7), 1995, 1996).collect()))
+    assert a == b
