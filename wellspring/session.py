@@ -50,9 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster the setting is required.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # The cluster names the folder; make DataFrame.checkpoint() use it too.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="wellspring-checkpoints-")
