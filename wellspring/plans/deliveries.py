@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from wellspring.session import work_dir
 from wellspring.sources import lines as L
 from wellspring.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 # Order in which deliveries win: later arrival, then greater file name, then
 # greater line number.
 ARRIVAL_ORDER = ["received_at", "file_name", "line_no"]
@@ -242,12 +245,14 @@ def ensure_database(spark: SparkSession, name: str = "wellspring") -> str:
 def ingest_access_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivered access file; returns the typed rows with ``line_id``."""
     result = ingest_lines(spark, T.access_lines(spark, tables_dir), "access", work_dir(spark, "access-ingest"))
+    log.info("access ingest into %s: %s", result.path, result.counts)
     return result.typed(spark)
 
 
 def ingest_supply_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivered supply file; returns the typed rows with ``line_id``."""
     result = ingest_lines(spark, T.supply_lines(spark, tables_dir), "supply", work_dir(spark, "supply-ingest"))
+    log.info("supply ingest into %s: %s", result.path, result.counts)
     return result.typed(spark)
 
 

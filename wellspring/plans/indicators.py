@@ -8,6 +8,8 @@ year 2000, the comparison year 2015 and full coverage at 100 %.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
 from wellspring.sources import tables
 from wellspring.sources.tables import access_levels, supply_levels
 
+log = logging.getLogger(__name__)
+
 BASE_YEAR = 2000
 COMPARISON_YEAR = 2015
 FULL = 100
@@ -287,5 +291,15 @@ def unmatched_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_access_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule-by-rule violation counts of the access table, and whether each passed."""
-    return quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES)
+    """Rule-by-rule violation counts of the access table, and whether each passed.
+
+    The report is returned either way; when a rule fails the table is marked
+    rejected in the log.  Use :func:`wellspring.operators.quality.require_valid`
+    to stop a run instead.
+    """
+    report = quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES)
+    try:
+        quality.require_valid(report)
+    except quality.TableRejected as rejected:
+        log.warning("access table %s: %s", tables_dir, rejected)
+    return report
