@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wellspring.operators import aggregates as agg
 from wellspring.operators import change, groups, quality, ranking, selection
 from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
+from wellspring.session import checkpoint_root
 from wellspring.sources import tables
 from wellspring.sources.tables import access_levels, supply_levels
 
@@ -297,7 +298,9 @@ def validate_access_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected in the log.  Use :func:`wellspring.operators.quality.require_valid`
     to stop a run instead.
     """
-    report = quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES)
+    checkpoint_root(spark)
+    # Computed once: the gate and the caller both read the checkpointed rows.
+    report = quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES).checkpoint(eager=True)
     try:
         quality.require_valid(report)
     except quality.TableRejected as rejected:
