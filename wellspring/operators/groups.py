@@ -159,14 +159,12 @@ def _year_bounds(df: DataFrame, measure: str, years: DataFrame | None = None) ->
 def _members_at_bounds(df: DataFrame, bounds: DataFrame, measure: str, entity: str) -> DataFrame:
     """``year, extreme, country`` of every row at its year's minimum or maximum.
 
-    ``bounds`` has a handful of rows per year and is broadcast, so rows are
-    matched where they are read and never shuffled; a row at a level that is
-    both minimum and maximum belongs to both groups.
+    ``bounds`` has one row per year; callers hint it for broadcast when its
+    size allows, so rows are matched where they are read and never shuffled.
+    A row at a level that is both minimum and maximum belongs to both groups.
     """
     m = F.col(measure)
-    at = df.where(m.isNotNull()).select("year", measure, F.col(entity).alias("country")).join(
-        F.broadcast(bounds), "year"
-    )
+    at = df.where(m.isNotNull()).select("year", measure, F.col(entity).alias("country")).join(bounds, "year")
     return (
         at.where((m == F.col("lo")) | (m == F.col("hi")))
         .select(
@@ -208,7 +206,8 @@ def movement(
     two years' extreme groups.
     """
     roles = _pair_years(pair)
-    bounds = _year_bounds(df, measure, roles)
+    # At most two rows: the bounds of the pair's years.
+    bounds = F.broadcast(_year_bounds(df, measure, roles))
     members = _members_at_bounds(df, bounds, measure, entity).join(F.broadcast(roles), "year")
     flags = members.where(F.col("country").isNotNull()).groupBy("extreme", "country").agg(
         F.max(F.col("role") == "base").alias("in_base"),
