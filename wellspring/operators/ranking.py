@@ -2,8 +2,9 @@
 
 Ranks within a year are never computed with a window partitioned by year,
 which would send a whole year (possibly a third of the data) to one task.
-Instead the distinct levels of each year are ranked in a small table and the
-ranks are joined back to the rows with a size-checked broadcast.
+Instead the distinct levels of each year are ranked in a small table, which
+is written to the checkpoint folder once, counted, and joined back to the
+rows with a broadcast when its size allows.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def rank_within_year(df: DataFrame, measure: str = "basic") -> DataFrame:
         F.dense_rank().over(Window.partitionBy("year").orderBy("level")).cast("int").alias("level_rank"),
     )
     rows = df.where(F.col(measure).isNotNull()).select("year", "code", measure)
-    ranked = rows.join(broadcast_if_small(levels), (rows["year"] == levels["year"]) & (rows[measure] == levels["level"]))
+    ranked = rows.join(broadcast_if_small(levels, materialize=True), (rows["year"] == levels["year"]) & (rows[measure] == levels["level"]))
     return ranked.select(rows["year"], "code", rows[measure], "level_rank")
 
 
@@ -68,7 +69,7 @@ def lowest_k(df: DataFrame, k: int = 10, measure: str = "basic") -> DataFrame:
     ).where(F.col("position") <= k)
     rows = df.where(F.col(measure).isNotNull()).select("year", "code", "country", measure)
     picked = rows.join(
-        broadcast_if_small(positioned),
+        broadcast_if_small(positioned, materialize=True),
         (rows["year"] == positioned["year"]) & (rows[measure] == positioned["level"]),
     )
     return picked.select(rows["year"], "code", "country", rows[measure], "position")
