@@ -50,9 +50,9 @@ def rank_within_year(df: DataFrame, measure: str = "basic") -> DataFrame:
         "level",
         F.dense_rank().over(Window.partitionBy("year").orderBy("level")).cast("int").alias("level_rank"),
     )
-    rows = df.where(F.col(measure).isNotNull()).select("year", "code", measure)
-    ranked = rows.join(broadcast_if_small(levels, materialize=True), (rows["year"] == levels["year"]) & (rows[measure] == levels["level"]))
-    return ranked.select(rows["year"], "code", rows[measure], "level_rank")
+    rows = df.where(F.col(measure).isNotNull()).select("year", "code", F.col(measure).alias("level"))
+    ranked = rows.join(broadcast_if_small(levels, materialize=True), ["year", "level"])
+    return ranked.select("year", "code", F.col("level").alias(measure), "level_rank")
 
 
 def lowest_k(df: DataFrame, k: int = 10, measure: str = "basic") -> DataFrame:
@@ -67,9 +67,6 @@ def lowest_k(df: DataFrame, k: int = 10, measure: str = "basic") -> DataFrame:
         "level",
         (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int").alias("position"),
     ).where(F.col("position") <= k)
-    rows = df.where(F.col(measure).isNotNull()).select("year", "code", "country", measure)
-    picked = rows.join(
-        broadcast_if_small(positioned, materialize=True),
-        (rows["year"] == positioned["year"]) & (rows[measure] == positioned["level"]),
-    )
-    return picked.select(rows["year"], "code", "country", rows[measure], "position")
+    rows = df.where(F.col(measure).isNotNull()).select("year", "code", "country", F.col(measure).alias("level"))
+    picked = rows.join(broadcast_if_small(positioned, materialize=True), ["year", "level"])
+    return picked.select("year", "code", "country", F.col("level").alias(measure), "position")
