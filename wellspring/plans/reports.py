@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspring.operators import aggregates as agg
 from wellspring.operators import groups, ranking, selection
@@ -30,6 +31,15 @@ class AccessReport:
 
     rows: DataFrame
 
+    @property
+    def per_year(self) -> DataFrame:
+        """Rows, restricted and full counts per year, from one aggregate."""
+        return self.rows.groupBy("year").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("basic") < agg.FULL).alias("n_restricted"),
+            F.count_if(F.col("basic") == agg.FULL).alias("n_full"),
+        )
+
     @property
     def row_count(self) -> DataFrame:
         return agg.row_count(self.rows)
@@ -42,6 +52,26 @@ class AccessReport:
     def coverage(self) -> DataFrame:
         return agg.coverage_by_year(self.rows).orderBy("year")
 
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write every section under ``folder``.
+
+        The per-year counts are written first; total rows and the years are
+        derived from that small table rather than from another scan.
+        """
+        per_year_path = os.path.join(folder, "per_year")
+        self.per_year.write.mode("errorifexists").parquet(per_year_path)
+        per_year = spark.read.parquet(per_year_path)
+        write_sections(
+            {
+                "row_count": per_year.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows")),
+                "years": per_year.select("year").orderBy("year"),
+                "coverage": per_year.select("year", "n_restricted", "n_full").orderBy("year"),
+                "extremes": self.extremes,
+                "movement": self.movement,
+            },
+            folder,
+        )
+
     @property
     def extremes(self) -> DataFrame:
         return groups.extremes_report(self.rows).orderBy("year", "extreme")
@@ -124,7 +154,7 @@ def access_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "access-report")
     ingest = ingest_lines(spark, T.access_lines(spark, tables_dir), "access", os.path.join(folder, "lines"))
     report = AccessReport(ingest.typed(spark).drop("line_id"))
-    write_sections(report.sections(), os.path.join(folder, "report"))
+    report.write(spark, os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("access report: %s", report.summary())
     return report.movement
