@@ -23,7 +23,14 @@ def ranking(df: DataFrame, measure: str, year: int, *, entity: str = "country",
     """
     rows = observed_in_year(df, measure, year, entity=entity)
     cols = [measure, entity] + (["year"] if with_year else [])
-    return rows.select(*cols).orderBy(F.asc(measure), F.asc_nulls_last(entity))
+    # A row-unique last sort key lets range partitioning split a long run of
+    # tied rows (one hot country at one level) over several tasks; rows tied
+    # on level and name are identical in the output, so the order is unchanged.
+    return (
+        rows.select(*cols, F.monotonically_increasing_id().alias("_tie"))
+        .orderBy(F.asc(measure), F.asc_nulls_last(entity), "_tie")
+        .drop("_tie")
+    )
 
 
 def surface_ranking(df: DataFrame, year: int, measure: str = "surface") -> DataFrame:

@@ -38,11 +38,16 @@ def supplies_typed(df: DataFrame, fill: int | None = 0) -> DataFrame:
 
 
 # Piped and non-piped shares wherever both are present, in a stable order.
+# The row-unique last sort key only lets the sort split long runs of
+# identical rows over several tasks; it does not change the order.
 DISTRIBUTION_SQL = """
 SELECT country, year, piped, nonpiped
-FROM IDENTIFIER(:view)
-WHERE piped IS NOT NULL AND nonpiped IS NOT NULL
-ORDER BY country, year, piped, nonpiped
+FROM (
+  SELECT country, year, piped, nonpiped, monotonically_increasing_id() AS tie
+  FROM IDENTIFIER(:view)
+  WHERE piped IS NOT NULL AND nonpiped IS NOT NULL
+)
+ORDER BY country, year, piped, nonpiped, tie
 """
 
 
