@@ -147,20 +147,19 @@ def monthly_arrivals(access_lines: DataFrame, supply_lines: DataFrame, session_t
     )
 
 
-def late_arrivals(
-    access_lines: DataFrame, min_lag: int = 5, session_time_zone: str = "UTC"
-) -> DataFrame:
-    """Good access lines whose year is ``min_lag`` or more below the newest year
-    already delivered in files with a strictly earlier arrival.
-
-    The running maximum over arrival instants is computed in two levels, so
-    no task sees more than one month of arrivals: a window over the (few)
-    months gives the maximum of all earlier months, and a window partitioned
-    by month gives the maximum of earlier arrivals within the month.
+def newest_year_before(per_instant: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """For each arrival instant, the newest year delivered at any strictly earlier instant.
+
+    ``per_instant`` has one row per arrival instant: ``received_at`` and
+    ``instant_max`` (the newest year delivered then).  The running maximum is
+    computed in two levels, so no task sees more than one month of arrivals:
+    a window over the (few) months gives the maximum of all earlier months,
+    and a window partitioned by month the maximum of earlier instants within
+    the month.  Returns ``received_at, max_year_before`` (NULL when nothing
+    arrived earlier).
     """
-    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at")
     month = utc_month_start(F.col("received_at"), session_time_zone)
-    per_instant = good.groupBy("received_at").agg(F.max("year").alias("instant_max")).withColumn("month", month)
+    per_instant = per_instant.withColumn("month", month)
     per_month = per_instant.groupBy("month").agg(F.max("instant_max").alias("month_max"))
     earlier_months = per_month.select(
         "month",
@@ -173,11 +172,18 @@ def late_arrivals(
         .over(Window.partitionBy("month").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1))
         .alias("before_in_month"),
     )
-    before = within.join(earlier_months, "month").select(
+    return within.join(earlier_months, "month").select(
         "received_at", F.greatest("before_in_month", "before_month").alias("max_year_before")
     )
-    # One row per arrival instant: broadcast when its size allows, so the
-    # lines (of which one delivery may hold very many) are never shuffled.
+
+
+def flag_late_lines(good: DataFrame, before: DataFrame, min_lag: int) -> DataFrame:
+    """Good lines whose year is ``min_lag`` or more below ``max_year_before`` of their instant.
+
+    ``before`` has one row per arrival instant: it is broadcast when its size
+    allows, so the lines (of which one delivery may hold very many) are never
+    shuffled.
+    """
     return (
         good.join(broadcast_if_small(before, materialize=True), "received_at")
         .where(F.col("year") <= F.col("max_year_before") - min_lag)
@@ -185,6 +191,17 @@ def late_arrivals(
     )
 
 
+def late_arrivals(
+    access_lines: DataFrame, min_lag: int = 5, session_time_zone: str = "UTC"
+) -> DataFrame:
+    """Good access lines whose year is ``min_lag`` or more below the newest year
+    already delivered in files with a strictly earlier arrival.
+    """
+    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at")
+    per_instant = good.groupBy("received_at").agg(F.max("year").alias("instant_max"))
+    return flag_late_lines(good, newest_year_before(per_instant, session_time_zone), min_lag)
+
+
 def latest_values(lines: DataFrame, source: str) -> DataFrame:
     """One current row per ``(code, year)``: the good line received last wins.
 
