@@ -41,6 +41,7 @@ STREAMS = {
     "extremes": "start_extreme_members",
     "dedup": "start_dedup",
     "upsert": "start_upsert",
+    "late": "start_late_arrivals",
 }
 
 
@@ -54,6 +55,8 @@ def _stream(args) -> int:
     live = not args.once
     if args.job == "ingest":
         S.start_ingest(spark, args.landing, args.source, args.out, args.checkpoint, available_now=not live).await_termination()
+    elif args.job == "late":
+        S.start_late_arrivals(spark, args.landing, S.LateArrivals(args.out), args.checkpoint, available_now=not live).awaitTermination()
     elif args.job == "upsert":
         S.start_upsert(spark, args.landing, args.source, S.UpsertTarget(args.out), args.checkpoint, available_now=not live).awaitTermination()
     else:
