@@ -63,6 +63,33 @@ def reached_full_coverage(
     return change.where((F.col(base_col) < level) & (F.col(comp_col) == level)).select("code", base_col)
 
 
+def group_mean_change(
+    df: DataFrame, base_year: int, comparison_year: int, measure: str = "basic", entity: str = "country"
+) -> DataFrame:
+    """Per entity observed in both years: the mean of ``measure`` in each year and the change.
+
+    Means are over the entity's area rows with the measure present (repeats
+    included); one aggregate per entity, so a large country adds only to
+    map-side sums.
+    """
+    b = F.col("year") == base_year
+    c = F.col("year") == comparison_year
+    m = F.col(measure)
+    base_col, comp_col = f"mean_{base_year}", f"mean_{comparison_year}"
+    per_entity = (
+        df.where(F.col("year").isin(base_year, comparison_year) & m.isNotNull())
+        .groupBy(F.col(entity).alias(entity))
+        .agg(
+            F.avg(F.when(b, m)).alias(base_col),
+            F.avg(F.when(c, m)).alias(comp_col),
+            F.count(F.when(b, m)).alias(f"n_{base_year}"),
+            F.count(F.when(c, m)).alias(f"n_{comparison_year}"),
+        )
+        .where(F.col(base_col).isNotNull() & F.col(comp_col).isNotNull())
+    )
+    return per_entity.withColumn("change", F.col(comp_col) - F.col(base_col))
+
+
 def first_full_year(df: DataFrame, level: int = FULL, measure: str = "basic") -> DataFrame:
     """Per code ever exactly at ``level``: its first such year and number of such years."""
     years = df.where(F.col(measure) == level).select("code", "year").distinct()

@@ -226,6 +226,11 @@ def supply_level_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.area_level_change(supply_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR, "safely_managed")
 
 
+def country_basic_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country reported in 2000 and 2015, mean basic coverage in each year and the change."""
+    return change.group_mean_change(access_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR)
+
+
 def reached_full_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas below full basic coverage in 2000 and at full coverage in 2015."""
     return change.reached_full_coverage(access_levels(spark, tables_dir), BASE_YEAR, COMPARISON_YEAR, FULL)
