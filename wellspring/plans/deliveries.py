@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wellspring.functions.time import utc_month_start
 from wellspring.operators.joins import broadcast_if_small
 from wellspring.schemas import ACCESS_MEASURES, SUPPLY_MEASURES
-from wellspring.session import work_dir
+from wellspring.session import checkpoint_root, work_dir
 from wellspring.sources import lines as L
 from wellspring.sources import tables as T
 
@@ -182,7 +182,8 @@ def flag_late_lines(good: DataFrame, before: DataFrame, min_lag: int) -> DataFra
 
     ``before`` has one row per arrival instant: it is broadcast when its size
     allows, so the lines (of which one delivery may hold very many) are never
-    shuffled.
+    shuffled.  ``before`` is written to the checkpoint folder first, so it is
+    computed once for the size check and the join.
     """
     return (
         good.join(broadcast_if_small(before, materialize=True), "received_at")
@@ -197,7 +198,12 @@ def late_arrivals(
     """Good access lines whose year is ``min_lag`` or more below the newest year
     already delivered in files with a strictly earlier arrival.
     """
-    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at")
+    checkpoint_root(access_lines.sparkSession)
+    # The narrow good lines feed both the per-instant maxima and the final
+    # check; writing them once to the checkpoint folder parses the text once.
+    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at").checkpoint(
+        eager=True
+    )
     per_instant = good.groupBy("received_at").agg(F.max("year").alias("instant_max"))
     return flag_late_lines(good, newest_year_before(per_instant, session_time_zone), min_lag)
 
