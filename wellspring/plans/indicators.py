@@ -17,7 +17,6 @@ from wellspring.operators import aggregates as agg
 from wellspring.operators import change, groups, quality, ranking, selection
 from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
 from wellspring.session import checkpoint_root
-from wellspring.sources import tables
 from wellspring.sources.tables import access_levels, supply_levels
 
 log = logging.getLogger(__name__)
@@ -42,17 +41,6 @@ def distribution_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.distribution_sql(spark, supply_levels(spark, tables_dir), "water_supplies")
 
 
-def decode_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Render basic and its rate of change as '-'-marked text, then decode them back."""
-    rendered = access_levels(spark, tables_dir).select(
-        "code",
-        "year",
-        F.coalesce(F.col("basic").cast("string"), F.lit("-")).alias("basic"),
-        F.coalesce(F.col("basic_rate_change").cast("string"), F.lit("-")).alias("basic_rate_change"),
-    )
-    return tables.decode_missing(rendered, ["basic"], ["basic_rate_change"])
-
-
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of access rows, including rows without any measure."""
     return agg.row_count(access_levels(spark, tables_dir))
