@@ -76,3 +76,12 @@ def test_year_filter_reaches_the_scan(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1995)]" in plan
     assert "ReadSchema: struct<year:int,basic:int>" in plan
+
+
+def test_register_views_exposes_tables_to_sql(spark):
+    from tests.conftest import data_dir
+
+    names = T.register_views(spark, data_dir("sf0.001"), prefix="w_")
+    assert names == ["w_access_levels", "w_supply_levels", "w_access_lines", "w_supply_lines"]
+    n = spark.sql("SELECT count(*) AS n FROM w_access_levels WHERE year = 2015").first()["n"]
+    assert n == T.access_levels(spark, data_dir("sf0.001")).where("year = 2015").count()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,26 @@ def supply_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SUPPLY_LINES_TABLE)
 
 
+def register_views(spark: SparkSession, tables_dir: str, prefix: str = "") -> list[str]:
+    """Register the indicator and line tables of a folder as temporary views.
+
+    Views are named after the tables (``access_levels``, ``supply_levels``,
+    ``access_lines``, ``supply_lines``), optionally prefixed, so the tables
+    can be queried in Spark SQL; reads stay lazy and prune like any scan.
+    Tables missing from the folder are skipped.  Returns the view names.
+    """
+    names = []
+    for table in (ACCESS_TABLE, SUPPLY_TABLE, ACCESS_LINES_TABLE, SUPPLY_LINES_TABLE):
+        try:
+            df = load(spark, tables_dir, table)
+        except AnalysisException:
+            continue
+        view = f"{prefix}{table}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names
+
+
 def _csv_reader(spark: SparkSession, keep_quotes: bool, validate: bool):
     reader = (
         spark.read.option("sep", ",")
