@@ -106,3 +106,11 @@ def test_delivered_lines_match_the_oracle(spark, source, folder):
         for r in L.classify_lines(spark.read.parquet(path), source).collect()
     }
     assert got == expected
+
+
+def test_keep_quotes_splits_on_every_comma(spark):
+    rows = {r["code"]: r for r in L.good_rows(L.classify_access_lines(_lines_frame(spark, ACCESS_CASES), keep_quotes=True), "access").collect()}
+    # The quoted comma now splits the name, so the line has nine fields.
+    assert "CCC" not in rows
+    assert rows["DDD"]["country"] == '"Dune ""North"""'
+    assert rows["AAA"]["country"] == "Alder"

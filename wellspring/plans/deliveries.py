@@ -70,13 +70,14 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, source: str, out_dir: st
     return IngestResult(out_dir, source, counts)
 
 
-def read_csv_lines(lines: DataFrame, source: str, validate: bool = False) -> DataFrame:
+def read_csv_lines(lines: DataFrame, source: str, validate: bool = False, keep_quotes: bool = False) -> DataFrame:
     """Typed rows (without ``line_id``) of the good lines of delivered files.
 
     With ``validate`` the read fails instead, naming a bad line, when any bad
-    line or a NULL code, country or year occurs.
+    line or a NULL code, country or year occurs.  ``keep_quotes`` splits on
+    every comma and keeps quote characters, as a plain comma split does.
     """
-    classified = L.classify_lines(lines, source)
+    classified = L.classify_lines(lines, source, keep_quotes)
     rows = L.good_rows(classified, source).drop("line_id")
     if validate:
         first_bad = (

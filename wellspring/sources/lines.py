@@ -34,8 +34,14 @@ GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 _LINE_COLUMNS = ["line_id", "file_name", "line_no", "received_at", "line"]
 
 
-def _fields(text: Column) -> Column:
-    """Raw fields of a line, or NULL when its quoting is broken."""
+def _fields(text: Column, keep_quotes: bool = False) -> Column:
+    """Raw fields of a line, or NULL when its quoting is broken.
+
+    With ``keep_quotes`` every comma separates fields and quote characters are
+    ordinary text, as a plain comma split reads a line.
+    """
+    if keep_quotes:
+        return F.split(text, ",", -1)
     plain = F.instr(text, '"') == 0
     return (
         F.when(plain, F.split(text, ",", -1))
@@ -77,6 +83,7 @@ def _classify(
     lines: DataFrame,
     kind: str,
     decoders: list[tuple[str, str]],
+    keep_quotes: bool = False,
 ) -> DataFrame:
     """Shared classification; ``decoders`` lists (column, decoder kind).
 
@@ -87,9 +94,10 @@ def _classify(
     is_supply = kind == "supply"
     text = tx.clean_line(F.col("line"), F.col("line_no"), strip_bom=not is_supply)
     staged = spread_small_input(lines).select(*_LINE_COLUMNS, text.alias("_text"))
-    staged = staged.select(*_LINE_COLUMNS, "_text", _fields(F.col("_text")).alias("_fields"))
+    staged = staged.select(*_LINE_COLUMNS, "_text", _fields(F.col("_text"), keep_quotes).alias("_fields"))
     n_expected = len(decoders)
-    tokens = [tx.unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(n_expected)]
+    unquote = (lambda field: field) if keep_quotes else tx.unquote
+    tokens = [unquote(F.get(F.col("_fields"), i)).alias(f"_t{i}") for i in range(n_expected)]
     staged = _boundary(
         staged.select(
             *_LINE_COLUMNS,
@@ -165,21 +173,25 @@ _SUPPLY_DECODERS = [("code", "text"), ("country", "text"), ("year", "year")] + [
 ]
 
 
-def classify_access_lines(lines: DataFrame) -> DataFrame:
+def classify_access_lines(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
     """Every access line with ``status`` (good/bad/blank), ``reason`` and typed fields."""
-    return _classify(lines, "access", _ACCESS_DECODERS)
+    return _classify(lines, "access", _ACCESS_DECODERS, keep_quotes)
 
 
-def classify_supply_lines(lines: DataFrame) -> DataFrame:
+def classify_supply_lines(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
     """Every supply line with ``status`` (good/bad/blank/header), ``reason`` and typed fields."""
-    return _classify(lines, "supply", _SUPPLY_DECODERS)
+    return _classify(lines, "supply", _SUPPLY_DECODERS, keep_quotes)
 
 
-def classify_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Classify lines of ``source`` ('access' or 'supply')."""
+def classify_lines(lines: DataFrame, source: str, keep_quotes: bool = False) -> DataFrame:
+    """Classify lines of ``source`` ('access' or 'supply').
+
+    ``keep_quotes`` reads fields with a plain comma split (quote characters
+    stay in the text, and a quoted comma splits the field).
+    """
     if source == "access":
-        return classify_access_lines(lines)
-    return classify_supply_lines(lines)
+        return classify_access_lines(lines, keep_quotes)
+    return classify_supply_lines(lines, keep_quotes)
 
 
 def typed_columns(source: str) -> list[str]:
