@@ -4,10 +4,11 @@
   partitioned by status (good rows form the typed table, bad lines the
   quarantine) and reports the counts;
 * :func:`read_csv_lines` is the lazy reader with optional strict validation;
-* :func:`delivery_audit`, :func:`malformed` and :func:`late_arrivals`
-  describe the deliveries;
+* :func:`delivery_audit`, :func:`monthly_arrivals`, :func:`malformed` and
+  :func:`late_arrivals` describe the deliveries;
 * :func:`latest_values` keeps one current row per ``(code, year)``, the most
-  recently received line winning.
+  recently received line winning; :func:`write_current_table` and
+  :func:`write_partitioned_by_year` store tables for later jobs.
 """
 
 from __future__ import annotations
