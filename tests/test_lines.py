@@ -114,3 +114,9 @@ def test_keep_quotes_splits_on_every_comma(spark):
     assert "CCC" not in rows
     assert rows["DDD"]["country"] == '"Dune ""North"""'
     assert rows["AAA"]["country"] == "Alder"
+
+
+def test_supply_rows_are_the_good_data_lines(spark):
+    rows = L.supply_rows(_lines_frame(spark, SUPPLY_CASES)).collect()
+    assert sorted(r["code"] for r in rows) == ["AAA", "BBB"]
+    assert [r["line_id"] for r in rows if r["code"] == "BBB"] == [2]

@@ -66,7 +66,3 @@ LINES_SCHEMA = T.StructType(
 ACCESS_COLUMNS = ACCESS_SCHEMA.fieldNames()
 SUPPLY_COLUMNS = SUPPLY_SCHEMA.fieldNames()
 
-
-def percentage_measures(source: str) -> list[str]:
-    """The 0..100 percentage columns of a table (``access`` or ``supply``)."""
-    return ACCESS_SHARES if source == "access" else SUPPLY_MEASURES
