@@ -118,5 +118,6 @@ def test_keep_quotes_splits_on_every_comma(spark):
 
 def test_supply_rows_are_the_good_data_lines(spark):
     rows = L.supply_rows(_lines_frame(spark, SUPPLY_CASES)).collect()
-    assert sorted(r["code"] for r in rows) == ["AAA", "BBB"]
+    # A byte-order mark after line 1 is ordinary text and stays in the code.
+    assert sorted(r["code"] for r in rows) == ["AAA", "BBB", "\ufeffEEE"]
     assert [r["line_id"] for r in rows if r["code"] == "BBB"] == [2]
