@@ -33,8 +33,12 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def clean_line(line: Column, line_no: Column, strip_bom: bool) -> Column:
-    """Drop one trailing carriage return and, on line 1, one leading BOM."""
-    text = F.regexp_replace(line, r"\r\z", "")
+    """Drop one trailing carriage return and, on line 1, one leading BOM.
+
+    Byte-level ``endswith`` / ``substr`` rather than a regular expression:
+    this runs on every delivered line.
+    """
+    text = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     if strip_bom:
         text = F.when(
             (line_no == 1) & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
