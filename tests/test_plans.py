@@ -29,3 +29,23 @@ def test_year_filter_reaches_the_parquet_scan(spark):
     plan = _plan(indicators.count_full(spark, data_dir("sf0.001")))
     assert "EqualTo(year,2015)" in plan
     assert "ReadSchema: struct<year:int,basic:int>" in plan
+
+
+@pytest.mark.parametrize("name", ["rank_within_year", "lowest_k_areas", "movement_report", "movement_between_years", "movement_consecutive_years"])
+def test_rows_meet_small_lookups_by_broadcast(spark, name):
+    plan = _plan(getattr(indicators, name)(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_late_arrivals_never_shuffle_lines_for_the_join(spark):
+    from wellspring.plans import deliveries
+
+    plan = _plan(deliveries.late_arrivals_job(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_tie_groups_are_built_without_joining_rows(spark):
+    plan = _plan(indicators.extremes_by_year(spark, data_dir("sf0.001")))
+    assert "Join" not in plan
