@@ -63,10 +63,18 @@ def test_decode_missing_turns_dash_into_null(spark):
     assert got == {"A": (None, None), "B": (7, -0.1), "C": (-5, 2.5)}
 
 
-def test_decode_missing_rejects_other_text(spark):
-    df = spark.createDataFrame([("A", "x")], "code string, n string")
-    with pytest.raises(Exception):
-        T.decode_missing(df, ["n"], []).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decode_missing_rejects_other_text(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([("A", "x")], "code string, n string")
+        with pytest.raises(Exception, match="not int"):
+            T.decode_missing(df, ["n"], []).collect()
+        ok = spark.createDataFrame([("A", "-"), ("B", "12")], "code string, n string")
+        assert [r["n"] for r in T.decode_missing(ok, ["n"], []).orderBy("code").collect()] == [None, 12]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
 
 
 def test_year_filter_reaches_the_scan(spark, scratch):

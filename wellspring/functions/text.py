@@ -81,11 +81,21 @@ def required_integer(token: Column) -> tuple[Column, Column]:
     return value, value.isNotNull()
 
 
+def _strict_cast(text: Column, type_name: str) -> Column:
+    """'-' (or NULL) becomes NULL; other text is cast, and text that does not
+    cast fails the query whatever the session's ANSI setting."""
+    value = text.try_cast(type_name)
+    failure = F.raise_error(F.concat(F.lit(f"not {type_name} or '{MISSING_MARK}': "), text))
+    return F.when(text.isNull() | (text == MISSING_MARK), F.lit(None).cast(type_name)).otherwise(
+        F.coalesce(value, failure.cast(type_name))
+    )
+
+
 def text_to_int(text: Column) -> Column:
     """'-' becomes NULL, anything else is cast to int (non-numbers fail)."""
-    return F.nullif(text, F.lit(MISSING_MARK)).cast("int")
+    return _strict_cast(text, "int")
 
 
 def text_to_double(text: Column) -> Column:
     """'-' becomes NULL, anything else is cast to double (non-numbers fail)."""
-    return F.nullif(text, F.lit(MISSING_MARK)).cast("double")
+    return _strict_cast(text, "double")

@@ -136,7 +136,7 @@ def read_supplies_csv_files(
 def decode_missing(df: DataFrame, int_columns: list[str], double_columns: list[str]) -> DataFrame:
     """Turn text columns using '-' for missing into int and double columns.
 
-    Under ANSI mode any other non-number text fails the query.
+    Any other text that is not a number fails the query.
     """
     decoded = {c: tx.text_to_int(F.col(c)) for c in int_columns}
     decoded.update({c: tx.text_to_double(F.col(c)) for c in double_columns})
