@@ -64,3 +64,11 @@ def test_report_sections(spark):
     summary = report.summary()
     assert summary["years"] == sorted(summary["years"])
     assert summary["rows"] == sum(1 for _ in _good("sf0.001", "access"))
+
+
+def test_supplies_report_exposes_views(spark):
+    reports.supplies_report(spark, data_dir("sf0.001"))
+    typed = spark.table("supplies_typed")
+    assert typed.columns == ["country", "year", "access_on_premises", "available_when_needed",
+                             "free_from_contamination", "piped", "nonpiped"]
+    assert spark.table("supplies_distribution").columns == ["country", "year", "piped", "nonpiped"]

@@ -2,7 +2,8 @@
 
 Each program ingests the delivered files once (a written table cuts the
 lineage, so every section reads typed Parquet rather than re-parsing text),
-then derives its sections as DataFrames and writes each as a report table.
+then derives its sections as DataFrames and writes the report tables; the
+supplies program exposes its whole-table sections as views instead.
 Small sections (counts, years, per-year coverage, extremes) can also be
 collected for display with ``summary()``.
 """
@@ -136,6 +137,17 @@ class SuppliesReport:
             "distribution": self.distribution,
         }
 
+    def write(self, folder: str, view_prefix: str = "supplies_") -> None:
+        """Write the ranking and the histogram under ``folder``; expose the typed
+        projection and the distribution as temporary views.
+
+        The two views cover the whole table, so they stay lazy instead of
+        being copied: ``<prefix>typed`` and ``<prefix>distribution``.
+        """
+        write_sections({"ranking": self.ranking, "histogram": self.histogram}, folder)
+        self.typed.createOrReplaceTempView(f"{view_prefix}typed")
+        self.distribution.createOrReplaceTempView(f"{view_prefix}distribution")
+
     def summary(self, n: int = 20) -> dict:
         return {
             "first_ranked": [r.asDict() for r in self.ranking.limit(n).collect()],
@@ -165,7 +177,7 @@ def supplies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "supplies-report")
     ingest = ingest_lines(spark, T.supply_lines(spark, tables_dir), "supply", os.path.join(folder, "lines"))
     report = SuppliesReport(spark, ingest.typed(spark).drop("line_id"))
-    write_sections(report.sections(), os.path.join(folder, "report"))
+    report.write(os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("supplies report: %s", report.summary())
     return report.histogram
