@@ -62,7 +62,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, source: str, out_dir: st
     partition is the typed table and ``bad`` the quarantine.  Bad lines never
     stop the job.  The counts are read back from the written table.
     """
-    classified = L.classify_lines(lines, source)
+    # The raw text is kept only where it is needed: on quarantined lines.
+    classified = L.classify_lines(lines, source).withColumn(
+        "line", F.when(F.col("status") == L.BAD, F.col("line"))
+    )
     classified.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     counts = {
         r["status"]: r["count"]
