@@ -169,7 +169,8 @@ def access_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report.write(spark, os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("access report: %s", report.summary())
-    return report.movement
+    # The written section, not a second computation over the typed rows.
+    return spark.read.parquet(os.path.join(folder, "report", "movement"))
 
 
 def supplies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,4 +181,6 @@ def supplies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report.write(os.path.join(folder, "report"))
     if log.isEnabledFor(logging.INFO):
         log.info("supplies report: %s", report.summary())
-    return report.histogram
+    # The written histogram (one row per level), in its report order.
+    histogram = spark.read.parquet(os.path.join(folder, "report", "histogram"))
+    return histogram.orderBy(F.desc("access_on_premises"))
