@@ -234,14 +234,17 @@ def latest_per_key(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def write_current_table(df: DataFrame, table: str, buckets: int = 16) -> None:
+def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -> None:
     """Write a keyed current table, bucketed and sorted by ``(code, year)``.
 
     Bucketing lets later joins and lookups on the key skip the shuffle.
     Hash-partitioning by the key into as many partitions as buckets first
-    makes each task write exactly one bucket file.  Rerunning replaces the
-    table.
+    makes each task write exactly one bucket file.  ``buckets`` defaults to
+    the session's shuffle partitions, which a cluster sizes for its data.
+    Rerunning replaces the table.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartition(buckets, "code", "year")
         .write.mode("overwrite")
