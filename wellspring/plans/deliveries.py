@@ -244,7 +244,8 @@ def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -
     Rerunning replaces the table.
     """
     if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        buckets = int(setting) if str(setting).isdigit() else 200
     (
         df.repartition(buckets, "code", "year")
         .write.mode("overwrite")
