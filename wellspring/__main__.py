@@ -53,14 +53,17 @@ def _stream(args) -> int:
     spark = SparkSession.builder.getOrCreate()
     start = getattr(S, STREAMS[args.job])
     live = not args.once
+    every = args.compact_every
     if args.job == "ingest":
         S.start_ingest(spark, args.landing, args.source, args.out, args.checkpoint, available_now=not live).await_termination()
     elif args.job == "late":
         S.start_late_arrivals(spark, args.landing, S.LateArrivals(args.out), args.checkpoint, available_now=not live).awaitTermination()
     elif args.job == "upsert":
-        S.start_upsert(spark, args.landing, args.source, S.UpsertTarget(args.out), args.checkpoint, available_now=not live).awaitTermination()
+        S.start_upsert(
+            spark, args.landing, args.source, S.UpsertTarget(args.out), args.checkpoint, available_now=not live, compact_every=every
+        ).awaitTermination()
     else:
-        start(spark, args.landing, args.out, args.checkpoint, available_now=not live).awaitTermination()
+        start(spark, args.landing, args.out, args.checkpoint, available_now=not live, compact_every=every).awaitTermination()
     return 0
 
 
@@ -81,6 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.add_argument("--source", choices=["access", "supply"], default="access")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--compact-every", type=int, help="compact the output every N micro-batches")
     args = parser.parse_args(argv)
     if args.command == "stream":
         return _stream(args)
