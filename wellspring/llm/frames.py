@@ -26,21 +26,25 @@ def written(df: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)``: rows ``(node, component)``.
 
-    ``component`` is the smallest node reachable. Every round takes the smallest
-    label among a node's neighbours and then follows that label one step further, so
-    long chains close in a logarithmic number of rounds. Labels stay distributed; the
-    caller's loop only sees how many of them changed.
+    ``component`` is the smallest node reachable; nodes should be hashes, so that their
+    order says nothing about the edges. Every round merges each node into its smallest
+    neighbour and keeps the edges between what is left, so both shrink by a factor from
+    round to round. At the end the merges are followed from the last round to the first.
     """
     links = written(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
-    labels = written(links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        heard = links.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("heard"))
-        best = labels.join(heard, "node").select("node", F.col("component").alias("old"), F.least("component", "heard").alias("component"))
+    merges = []
+    while not links.isEmpty():
+        merges.append(written(links.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component"))))
+        ends = [merges[-1].select(F.col("node").alias(end), F.col("component").alias(f"{end}_into")) for end in ("a", "b")]
+        merged = links.join(ends[0], "a").select("a_into", "b").distinct().join(ends[1], "b")
+        links = written(merged.where("a_into <> b_into").select(F.col("a_into").alias("a"), F.col("b_into").alias("b")).distinct())
+    if not merges:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = merges.pop()
+    while merges:
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-        labels = written(best.join(onward, "component").select("node", "old", F.least("component", "onward").alias("component")))
-        if labels.where("component <> old").isEmpty():
-            return labels.select("node", "component")
-        labels = labels.drop("old")
+        labels = written(merges.pop().join(onward, "component", "left").select("node", F.coalesce("onward", "component").alias("component")))
+    return labels
 
 
 def append_columns(docs: DataFrame, fields: StructType, prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
