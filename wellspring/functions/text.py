@@ -14,14 +14,12 @@ from wellspring.schemas import MISSING_MARK
 
 # One CSV field: either enclosed in double quotes, where a doubled quote stands
 # for one quote, or a run of characters holding neither a comma nor a quote.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive quantifiers: a field of any length is matched without recursion or backtracking.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 # A whole line made of comma-separated fields.  \z anchors at the true end of
 # the text, so a stray carriage return is never taken for a line end.
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*\z"
-
-# A comma that lies outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 # An optionally signed decimal integer without spaces.
 INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
@@ -41,20 +39,20 @@ def clean_line(line: Column, line_no: Column, strip_bom: bool) -> Column:
     text = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     if strip_bom:
         text = F.when(
-            (line_no == 1) & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
+            (line_no == 1) & text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))
         ).otherwise(text)
     return text
 
 
 def split_fields(text: Column) -> Column:
     """Split a well-formed CSV line into its raw (still quoted) fields."""
-    return F.split(text, _SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes of a field and undouble the quotes inside."""
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"\z', 1)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def integer_or_missing(token: Column) -> tuple[Column, Column]:
