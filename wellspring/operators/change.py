@@ -111,12 +111,14 @@ def trend_per_area(df: DataFrame, measure: str = "basic", stated: str = "basic_r
         F.count(m).alias("n_points"),
         F.covar_pop(x, m.cast("double")).alias("cov"),
         F.var_pop(x).alias("var"),
+        F.min(x).alias("first_year"),
+        F.max(x).alias("last_year"),
         F.min(stated).alias("s_min"),
         F.max(stated).alias("s_max"),
     )
-    # Points span two or more distinct years exactly when the year variance is
-    # positive; identical years give an exact 0 in the moment merge.
-    return per_code.where(F.col("var") > 0).select(
+    # Merged moments of identical years can differ from 0 by rounding, so the
+    # years themselves tell whether the points span two of them.
+    return per_code.where("first_year < last_year").select(
         "code",
         "n_points",
         (F.col("cov") / F.col("var")).alias("slope"),
