@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellspring.functions.time import utc_month_start
@@ -94,18 +95,6 @@ def read_csv_lines(lines: DataFrame, source: str, validate: bool = False, keep_q
         if first_bad:
             b = first_bad[0]
             raise ValueError(f"bad line {b['file_name']}:{b['line_no']}: {b['reason']}")
-        null_key = (
-            classified.where(
-                (F.col("status") == L.GOOD)
-                & (F.col("code").isNull() | F.col("country").isNull() | F.col("year").isNull())
-            )
-            .select("file_name", "line_no")
-            .limit(1)
-            .collect()
-        )
-        if null_key:
-            b = null_key[0]
-            raise ValueError(f"line {b['file_name']}:{b['line_no']} has a null code, country or year")
     return rows
 
 
@@ -206,9 +195,8 @@ def late_arrivals(
     checkpoint_root(access_lines.sparkSession)
     # The narrow good lines feed both the per-instant maxima and the final
     # check; writing them once to the checkpoint folder parses the text once.
-    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at").checkpoint(
-        eager=True
-    )
+    good = L.good_rows(L.classify_access_lines(access_lines), "access", "file_name", "received_at")
+    good = good.select("line_id", "file_name", "received_at", "year").checkpoint(eager=True)
     per_instant = good.groupBy("received_at").agg(F.max("year").alias("instant_max"))
     return flag_late_lines(good, newest_year_before(per_instant, session_time_zone), min_lag)
 
@@ -234,7 +222,21 @@ def latest_per_key(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
-def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -> None:
+def publish(writer: DataFrameWriter, spark: SparkSession, table: str) -> DataFrame:
+    """Write a table into a folder of its own, then let the name point to it.
+
+    The returned rows stay those of this run when a later run takes over the name, and
+    until the write has ended the name keeps the table it had.
+    """
+    folder = work_dir(spark, "table")
+    fresh = f"{table.rstrip('`')}_{uuid.uuid4().hex}" + ("`" if table.endswith("`") else "")
+    writer.option("path", folder).saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return spark.read.parquet(folder)
+
+
+def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
     """Write a keyed current table, bucketed and sorted by ``(code, year)``.
 
     Bucketing lets later joins and lookups on the key skip the shuffle.
@@ -246,21 +248,17 @@ def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -
     if buckets is None:
         setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
         buckets = int(setting) if str(setting).isdigit() else 200
-    (
-        df.repartition(buckets, "code", "year")
-        .write.mode("overwrite")
-        .bucketBy(buckets, "code", "year")
-        .sortBy("code", "year")
-        .saveAsTable(table)
-    )
+    writer = df.repartition(buckets, "code", "year").write.bucketBy(buckets, "code", "year").sortBy("code", "year")
+    return publish(writer, df.sparkSession, table)
 
 
-def write_partitioned_by_year(df: DataFrame, table: str) -> None:
+def write_partitioned_by_year(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as a table partitioned by year; rerunning replaces the table.
 
-    Per-year queries on the table read only their year's folder.
+    Per-year queries on the table read only their year's folder. Rows are brought
+    together by year first, large years in several tasks, so files stay few.
     """
-    df.write.mode("overwrite").partitionBy("year").saveAsTable(table)
+    return publish(df.hint("rebalance", "year").write.partitionBy("year"), df.sparkSession, table)
 
 
 def ensure_database(spark: SparkSession, name: str = "wellspring") -> str:
@@ -324,13 +322,11 @@ def latest_area_year_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all good access lines into the current table and return it."""
     db = ensure_database(spark)
     table = f"`{db}`.access_current"
-    write_current_table(latest_values(T.access_lines(spark, tables_dir), "access"), table)
-    return spark.table(table)
+    return write_current_table(latest_values(T.access_lines(spark, tables_dir), "access"), table)
 
 
 def write_levels_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed access table partitioned by year and read it back."""
     db = ensure_database(spark)
     table = f"`{db}`.access_levels_by_year"
-    write_partitioned_by_year(T.access_levels(spark, tables_dir), table)
-    return spark.table(table).select(*T.ACCESS_SCHEMA.fieldNames())
+    return write_partitioned_by_year(T.access_levels(spark, tables_dir), table).select(*T.ACCESS_SCHEMA.fieldNames())

@@ -10,7 +10,6 @@ collected for display with ``summary()``.
 
 from __future__ import annotations
 
-import logging
 import os
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from wellspring.plans.deliveries import ingest_lines
 from wellspring.session import work_dir
 from wellspring.sources import tables as T
 
-log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -92,12 +90,13 @@ class AccessReport:
         }
 
     def summary(self) -> dict:
-        """The small sections, collected: total rows, years, coverage and extremes."""
+        """The small sections, collected: total rows, years and coverage, and the
+        extreme levels without their lists of names."""
         return {
             "rows": self.row_count.first()["n_rows"],
             "years": [r["year"] for r in self.years.collect()],
             "coverage": [r.asDict() for r in self.coverage.collect()],
-            "extremes": [r.asDict() for r in self.extremes.collect()],
+            "extremes": [r.asDict() for r in self.extremes.select([c for c, kind in self.extremes.dtypes if not kind.startswith("array")]).collect()],
         }
 
 
@@ -149,9 +148,10 @@ class SuppliesReport:
         self.distribution.createOrReplaceTempView(f"{view_prefix}distribution")
 
     def summary(self, n: int = 20) -> dict:
+        """The first ``n`` ranked rows and the whole histogram, collected."""
         return {
             "first_ranked": [r.asDict() for r in self.ranking.limit(n).collect()],
-            "histogram": [r.asDict() for r in self.histogram.limit(n).collect()],
+            "histogram": [r.asDict() for r in self.histogram.collect()],
         }
 
 
@@ -167,8 +167,6 @@ def access_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = ingest_lines(spark, T.access_lines(spark, tables_dir), "access", os.path.join(folder, "lines"))
     report = AccessReport(ingest.typed(spark).drop("line_id"))
     report.write(spark, os.path.join(folder, "report"))
-    if log.isEnabledFor(logging.INFO):
-        log.info("access report: %s", report.summary())
     # The written section, not a second computation over the typed rows.
     return spark.read.parquet(os.path.join(folder, "report", "movement"))
 
@@ -179,8 +177,6 @@ def supplies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest = ingest_lines(spark, T.supply_lines(spark, tables_dir), "supply", os.path.join(folder, "lines"))
     report = SuppliesReport(spark, ingest.typed(spark).drop("line_id"))
     report.write(os.path.join(folder, "report"))
-    if log.isEnabledFor(logging.INFO):
-        log.info("supplies report: %s", report.summary())
     # The written histogram (one row per level), in its report order.
     histogram = spark.read.parquet(os.path.join(folder, "report", "histogram"))
     return histogram.orderBy(F.desc("access_on_premises"))
