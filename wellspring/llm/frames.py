@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from wellspring.session import work_dir
 
+#: Spark then deletes a query's shuffle files when it ends, not when their DataFrame is
+#: garbage-collected; a job of many steps would otherwise hold them all.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept as a table under the shared checkpoint folder.
@@ -18,8 +22,13 @@ def written(df: DataFrame) -> DataFrame:
     A table rather than ``checkpoint()``: in a loop, the constraints that a checkpoint
     carries along make each round's planning longer than the last.
     """
-    path = work_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, "step"), df.sparkSession.conf
+    before = conf.get(CLEAN_SHUFFLES)
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
