@@ -6,12 +6,10 @@ somewhere else. Every word that a repeated window covers is removed.
 Windows that are equal choose the same *anchor*: the word 8-gram with the smallest hash
 among those they hold. Neighbouring windows mostly share an anchor, so a text falls into
 short passages, one per anchor. Passages whose anchor occurs only once are done with.
-A passage that occurs more than once, word for word, is repeated as a whole. What is left
-are passages that share an anchor in different surroundings: they are sent, with their
-numbers of occurrences, to the shard of their anchor. The shard builds a suffix automaton
-of them and streams the single ones through it; the matching statistics show which of
-their windows occur elsewhere. A shard therefore needs no other shard's text, and no automaton has to
-be sent to all documents.
+Of the others, each different one is sent once, with its number of occurrences, to the
+shard of its anchor. The shard builds a suffix automaton of its passages and streams them
+through it; the matching statistics show which of their windows occur elsewhere. A shard
+therefore needs no other shard's text, and no automaton has to be sent to all documents.
 
 Where a very common phrase is an anchor in endlessly many surroundings, its passages
 would outgrow an automaton; their windows are counted one by one instead.
@@ -170,9 +168,8 @@ def _automaton_windows(passages: DataFrame, shards: int, length: int) -> DataFra
             for words, times in zip(split, rows.column("times").to_pylist()):
                 automaton.add(words, times)
             automaton.finish()
-            for passage, times, words in zip(rows.column("passage").to_pylist(), rows.column("times").to_pylist(), split):
-                if times == 1:
-                    found += [(passage, at) for at in automaton.repeated(words, length)]
+            for passage, words in zip(rows.column("passage").to_pylist(), split):
+                found += [(passage, at) for at in automaton.repeated(words, length)]
             begin = cut
         return pa.table({"passage": pa.array([x for x, _ in found], pa.int64()), "offset": pa.array([x for _, x in found], pa.int64())})
 
@@ -187,7 +184,7 @@ def _counted_windows(passages: DataFrame, length: int) -> DataFrame:
     windows = passages.withColumn("split", words).select("passage", "times", "split", F.explode(starts).alias("offset"))
     hashed = windows.select("passage", "times", F.col("offset").cast("long"), F.md5(F.array_join(F.slice("split", F.col("offset") + 1, length), " ")).alias("window"))
     repeated = hashed.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1")
-    return hashed.where("times = 1").join(repeated, "window", "left_semi").select("passage", "offset")
+    return hashed.join(repeated, "window", "left_semi").select("passage", "offset")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -207,16 +204,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     hits = written(passages.join(repeated, "anchor", "left_semi"))
 
     place = F.struct("row_key", "start", "windows")
-    distinct = written(hits.groupBy("anchor", "passage").agg(F.min(place).alias("place"), F.count("*").alias("times")).select("anchor", "passage", "times", "place.*"))
-    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("surroundings"), F.min("times").alias("least")).where("surroundings > 1 AND least = 1")
+    distinct = hits.groupBy("anchor", "passage").agg(F.min(place).alias("place"), F.count("*").alias("times")).select("anchor", "passage", "times", "place.*")
     # Repeated rows bring a passage's text more than once.
-    compared = distinct.join(anchors, "anchor", "left_semi")
-    texts = written(_passage_texts(keyed, compared, length).dropDuplicates(["anchor", "passage"]))
+    texts = written(_passage_texts(keyed, distinct, length).dropDuplicates(["anchor", "passage"]))
     wide = texts.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > ANCHOR_PASSAGES).select("anchor")
     shards = max(1, -(-texts.count() // SHARD_PASSAGES))
     windows = _automaton_windows(texts.join(wide, "anchor", "left_anti"), shards, length).union(_counted_windows(texts.join(wide, "anchor", "left_semi"), length))
-    whole = distinct.where("times > 1").select("passage", F.sequence(F.lit(0).cast("long"), F.col("windows") - 1).alias("offsets")).dropDuplicates(["passage"])
-    offsets = windows.groupBy("passage").agg(F.collect_set("offset").alias("offsets")).union(whole)
+    offsets = windows.groupBy("passage").agg(F.collect_set("offset").alias("offsets"))
     spans = hits.join(offsets, "passage").select("row_key", "start", "offsets")
     removed = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "offsets")).alias("removed_windows"))
 
