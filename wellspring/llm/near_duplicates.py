@@ -196,25 +196,22 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(classes.drop("keys"), "set_id")
     tasks = written(_family_blocks(members, percent))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                words = block.words()
-                hashes = words.hashes(LOWER[block.data])
-                shingles = [shingle_set(hashes[a:b], n) for a, b in zip(words.first[:-1], words.first[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("set_id")[block.rows], pa.array([s.tobytes() for s in shingles], pa.binary())], ["set_id", "shingles"])
-
     # One document per set; a repeated doc_id is settled by the set's size and id.
-    wanted = tasks.select("doc_id", "set_id").distinct()
+    # Written, so that the join with the texts is planned by the list's true size.
+    wanted = written(tasks.select("doc_id", "set_id").distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
-    shingles = texts.mapInArrow(sets_of, "set_id long, shingles binary").where(F.col("shingles") != F.lit(b""))
 
+    # Texts travel rather than shingles: they compress, hashes don't.
     def join_blocks(key: tuple, table: pa.Table) -> pa.Table:
         rows: dict[int, tuple[int, np.ndarray]] = {}
-        for set_id, block, size, content in zip(*(table.column(c).to_pylist() for c in ("set_id", "block", "n_shingles", "shingles"))):
-            found = np.frombuffer(content, np.uint64)
-            if len(found) == size and int(mix(np.add.reduce(mix(found ^ np.uint64(n)), keepdims=True))[0].view(np.int64)) == set_id:
-                rows[set_id] = (block, found)
+        for part in blocks(table.column("text").cast(pa.large_string()).combine_chunks()):
+            words = part.words()
+            hashes = words.hashes(LOWER[part.data])
+            members = zip(*(table.column(c).combine_chunks()[part.rows].to_pylist() for c in ("set_id", "block", "n_shingles")))
+            for (set_id, block, size), start, end in zip(members, words.first[:-1], words.first[1:]):
+                found = shingle_set(hashes[start:end], n)
+                if len(found) == size and int(mix(np.add.reduce(mix(found ^ np.uint64(n)), keepdims=True))[0].view(np.int64)) == set_id:
+                    rows[set_id] = (block, found)
         order = sorted(rows, key=lambda x: (len(rows[x][1]), int(rows[x][1][0])))
         left = [x for x in order if rows[x][0] == key[1].as_py()]
         right = [x for x in order if rows[x][0] != key[1].as_py()]
@@ -223,7 +220,7 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
         ids = left + right
         return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
 
-    return tasks.join(shingles, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "shingles").groupBy("family", "first", "second").applyInArrow(join_blocks, "a long, b long")
+    return tasks.drop("doc_id").join(texts, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "text").groupBy("family", "first", "second").applyInArrow(join_blocks, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
