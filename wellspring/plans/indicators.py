@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import aggregates as agg
-from wellspring.operators import change, groups, quality, ranking, selection
+from wellspring.operators import areas, change, groups, quality, ranking, selection
 from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
 from wellspring.session import checkpoint_root
 from wellspring.sources.tables import access_levels, supply_levels
@@ -239,6 +239,31 @@ def name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change.name_repair(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
 
 
+def safe_water_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, basic and safely managed water in the latest year with both, and the gap."""
+    return areas.safe_water_gap(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
+
+
+def national_vs_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's national basic coverage against that of its areas, per year."""
+    return areas.national_vs_areas(access_levels(spark, tables_dir))
+
+
+def fill_missing_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's complete yearly series of basic coverage, gaps estimated."""
+    return areas.fill_missing_years(access_levels(spark, tables_dir))
+
+
+def full_coverage_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each area reaches full basic coverage at its stated yearly change."""
+    return areas.full_coverage_outlook(access_levels(spark, tables_dir))
+
+
+def country_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean name per country code, from both tables."""
+    return areas.country_lookup(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
+
+
 def access_supply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access and supply measures of the same area and year in one wide row."""
     return quality.access_supply_join(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
