@@ -64,8 +64,11 @@ def append_columns(docs: DataFrame, fields: StructType, prepare: Callable[[], Ca
     kept = docs.select([c for c in docs.columns if c not in fields.names])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = prepare()
+        compute, batch = prepare(), None
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], [*batch.schema.names, *fields.names])
+        # Spark keeps the worker for later tasks, beside whatever else the executor then runs.
+        del batch
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(convert, StructType([*kept.schema.fields, *fields.fields]))
