@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import ACCESS_CSV, ACCESS_ROWS, SUPPLY_CSV, SUPPLY_ROWS
+from wellspring.plans.deliveries import read_csv_lines
+from wellspring.schemas import ACCESS_SCHEMA
 from wellspring.sources import tables as T
 
 
@@ -47,7 +49,6 @@ def test_strict_read_fails_on_malformed_or_null_keys(spark, scratch):
     # Made-up broken files for the test.
     bad_number = _write(scratch, "bad.csv", "AAA,Alder,2000,x,1,1,1,1\n")
     null_year = _write(scratch, "null.csv", "AAA,Alder,-,1,1,1,1,1\n")
-    # A full read drops the malformed line (a bare count() would not parse it).
     assert T.read_access_csv_files(spark, bad_number).collect() == []
     with pytest.raises(Exception):
         T.read_access_csv_files(spark, bad_number, validate=True)
@@ -57,6 +58,37 @@ def test_strict_read_fails_on_malformed_or_null_keys(spark, scratch):
     assert T.read_access_csv_files(spark, good, validate=True).count() == 16
 
 
+# Made-up lines for the test: of the eight with text, the first, fifth and last are good.
+MIXED_LINES = [
+    'AAA,"Alder, North",2000,{m}',
+    "BBB,Birch,2000,,{m}",
+    "CCC,Cedar,-,{m}",
+    'DDD,"Dune,2000,{m}',
+    "-,-,2001,{m}",
+    "",
+    "EEE,Elm,2000,{m},7",
+    "FFF,Fir,2000,{m}\u0001",
+    'GGG,"G ""um""",2002,{m}',
+]
+
+
+@pytest.mark.parametrize("source", ["access", "supply"])
+def test_files_and_delivered_lines_are_read_alike(spark, scratch, source):
+    measures = "1,-,3,4,5" if source == "access" else "1,-,3,4,5,6"
+    lines = ["\ufeffZZZ,Zelkova,1999," + measures, *[x.format(m=measures) for x in MIXED_LINES]]
+    path = _write(scratch, "mixed.csv", "\r\n".join(lines) + "\r\n")
+    read = T.read_access_csv_files if source == "access" else T.read_supplies_csv_files
+    table = spark.createDataFrame(
+        [(i, "mixed.csv", i, None, x) for i, x in enumerate(lines, 1)],
+        "line_id long, file_name string, line_no int, received_at timestamp, line string",
+    )
+    got = read(spark, path)
+    names = [r["country"] for r in got.select("country").collect()]
+    assert sorted(names) == sorted(["Alder, North", "-", 'G "um"'] + ["Zelkova"] * (source == "access"))
+    assert got.count() == len(names)
+    assert sorted(got.collect(), key=str) == sorted(read_csv_lines(table, source).collect(), key=str)
+
+
 def test_decode_missing_turns_dash_into_null(spark):
     df = spark.createDataFrame([("A", "-", "-"), ("B", "7", "-0.1"), ("C", "-5", "2.5")], "code string, n string, x string")
     got = {r["code"]: (r["n"], r["x"]) for r in T.decode_missing(df, ["n"], ["x"]).collect()}
@@ -79,7 +111,7 @@ def test_decode_missing_rejects_other_text(spark, ansi):
 
 def test_year_filter_reaches_the_scan(spark, scratch):
     path = os.path.join(scratch, "t.parquet")
-    spark.createDataFrame(ACCESS_ROWS, T.ACCESS_SCHEMA).write.parquet(path)
+    spark.createDataFrame(ACCESS_ROWS, ACCESS_SCHEMA).write.parquet(path)
     df = spark.read.parquet(path).where(F.col("year") == 1995).select("basic")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1995)]" in plan

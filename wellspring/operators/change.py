@@ -139,9 +139,8 @@ def name_repair(access: DataFrame, supply: DataFrame) -> DataFrame:
         .select("code", "year", F.col("country").alias("access_name"))
         .distinct()
     )
-    spellings = supply.where(F.col("country").isNotNull()).select(
-        "code", "year", F.col("country").alias("supply_name")
-    ).distinct()
+    # Repeats are removed after the join, when only the few damaged areas are left.
+    spellings = supply.where(F.col("country").isNotNull()).select("code", "year", F.col("country").alias("supply_name"))
     a, b = F.col("access_name"), F.col("supply_name")
     one = F.lit(1)
     fits = (F.length(a) == F.length(b)) & F.forall(

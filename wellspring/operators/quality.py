@@ -26,19 +26,13 @@ def duplicate_key_report(df: DataFrame) -> DataFrame:
 
 def conflicting_revisions(df: DataFrame, measure: str = "basic") -> DataFrame:
     """``(code, year)`` pairs whose rows hold two or more distinct values (NULL is a value)."""
-    values = df.select(*KEY, measure).distinct()
-    return (
-        values.groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("n_values"),
-            F.array_sort(F.collect_list(measure)).alias("basic_values"),
-            F.max(F.col(measure).isNull()).alias("has_null"),
-            F.min(measure).alias("min_basic"),
-            F.max(measure).alias("max_basic"),
-        )
-        .where(F.col("n_values") >= 2)
-        .drop("n_values")
+    values = df.groupBy(*KEY).agg(
+        F.array_sort(F.collect_set(measure)).alias("basic_values"),
+        F.max(F.col(measure).isNull()).alias("has_null"),
+        F.min(measure).alias("min_basic"),
+        F.max(measure).alias("max_basic"),
     )
+    return values.where(F.size("basic_values") + F.col("has_null").cast("int") >= 2)
 
 
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -87,12 +81,19 @@ def share_sum_check(df: DataFrame, shares: list[str], total: int = 100) -> DataF
 def name_mismatch_report(access: DataFrame, supply: DataFrame) -> DataFrame:
     """``(code, year)`` pairs whose country names differ between two tables.
 
-    Both sides are reduced to distinct ``(code, year, name)`` before the join
-    on the near-unique key ``(code, year)``.
+    One aggregate over both tables gathers the few spellings of each pair, so that
+    neither table is shuffled twice.
     """
-    a = access.select(*KEY, F.col("country").alias("access_name")).distinct()
-    s = supply.select(*KEY, F.col("country").alias("supply_name")).distinct()
-    return a.join(s, KEY).where(~F.col("access_name").eqNullSafe(F.col("supply_name")))
+    # A NULL name is a spelling too; within a struct it is collected like any other.
+    name, other = F.struct("country"), F.lit(None).cast("struct<country:string>")
+    both = access.select(*KEY, name.alias("a"), other.alias("s")).unionByName(
+        supply.select(*KEY, other.alias("a"), name.alias("s"))
+    )
+    spellings = both.dropna(subset=KEY).groupBy(*KEY).agg(F.collect_set("a").alias("a"), F.collect_set("s").alias("s"))
+    pairs = spellings.select(*KEY, F.explode("a").alias("a"), "s").select(*KEY, "a", F.explode("s").alias("s"))
+    return pairs.select(
+        *KEY, F.col("a.country").alias("access_name"), F.col("s.country").alias("supply_name")
+    ).where(~F.col("access_name").eqNullSafe(F.col("supply_name")))
 
 
 def name_variants_per_code(df: DataFrame) -> DataFrame:

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from wellspring.functions import text as tx
 from wellspring.schemas import (
     ACCESS_LINES_TABLE,
-    ACCESS_SCHEMA,
     ACCESS_TABLE,
-    MISSING_MARK,
     SUPPLY_LINES_TABLE,
-    SUPPLY_SCHEMA,
     SUPPLY_TABLE,
 )
+from wellspring.sources import lines as L
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -69,68 +67,48 @@ def register_views(spark: SparkSession, tables_dir: str, prefix: str = "") -> li
     return names
 
 
-def _csv_reader(spark: SparkSession, keep_quotes: bool, validate: bool):
-    reader = (
-        spark.read.option("sep", ",")
-        .option("nullValue", MISSING_MARK)
-        .option("escape", '"')
-        .option("mode", "FAILFAST" if validate else "DROPMALFORMED")
-        .option("encoding", "UTF-8")
-    )
-    if keep_quotes:
-        reader = reader.option("quote", "")
-    return reader
-
-
 class InvalidTable(ValueError):
-    """Raised by a strict read when a key column holds a NULL."""
+    """Raised by a strict read when a file holds a bad line."""
 
 
-def require_keys(df: DataFrame, keys: tuple[str, ...] = ("code", "country", "year")) -> DataFrame:
-    """Parse every column once and fail if any key column holds a NULL.
-
-    One aggregate counts every column (which forces a full parse, so a
-    malformed field fails the read) and the NULLs of each key column.
-    """
-    counts = df.agg(
-        *[F.count(c).alias(f"n_{c}") for c in df.columns],
-        *[F.count_if(F.col(k).isNull()).alias(f"null_{k}") for k in keys],
-    ).first()
-    bad = [k for k in keys if counts[f"null_{k}"]]
-    if bad:
-        raise InvalidTable(f"NULL values in key columns: {', '.join(bad)}")
-    return df
+def _typed_rows(lines: DataFrame, source: str, keep_quotes: bool, validate: bool) -> DataFrame:
+    """Typed rows of the good lines of files, by the rules of :mod:`wellspring.sources.lines`."""
+    unknown = {"line_id": "long", "line_no": "int", "received_at": "timestamp"}
+    placed = lines.select("line", F.col("_metadata.file_path").alias("file_name"), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
+    classified = L.classify_lines(placed, source, keep_quotes)
+    if validate:
+        bad = classified.where(F.col("status") == L.BAD).select("file_name", "reason").first()
+        if bad:
+            raise InvalidTable(f"bad line in {bad['file_name']}: {bad['reason']}")
+    return L.good_rows(classified, source).drop("line_id")
 
 
 def read_access_csv_files(
     spark: SparkSession, paths: str | list[str], keep_quotes: bool = False, validate: bool = False
 ) -> DataFrame:
-    """Read headerless eight-column access CSV files with Spark's CSV reader.
+    """Read headerless eight-column access CSV files into typed rows.
 
-    ``-`` is the missing-value marker; malformed lines are dropped.  With
+    ``-`` is the missing-value marker; bad lines are left out.  With
     ``keep_quotes`` quote characters are kept as part of the text, as a plain
-    comma split would.  With ``validate`` a malformed line or a NULL code,
-    country or year fails the read instead.
+    comma split would.  With ``validate`` a bad line fails the read instead.
     """
-    df = _csv_reader(spark, keep_quotes, validate).schema(ACCESS_SCHEMA).csv(paths, header=False)
-    return require_keys(df) if validate else df
+    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    return _typed_rows(lines, "access", keep_quotes, validate)
 
 
 def read_supplies_csv_files(
     spark: SparkSession, paths: str | list[str], keep_quotes: bool = False, validate: bool = False
 ) -> DataFrame:
-    """Read nine-column supply CSV files; each file's header line is skipped.
+    """Read nine-column supply CSV files; each file's first line that isn't empty is its header.
 
-    Columns bind by position, whatever the header says.  ``validate`` as for
-    :func:`read_access_csv_files`.
+    Columns bind by position, whatever the header says.  ``keep_quotes`` and
+    ``validate`` as for :func:`read_access_csv_files`.
     """
-    df = (
-        _csv_reader(spark, keep_quotes, validate)
-        .option("enforceSchema", True)
-        .schema(SUPPLY_SCHEMA)
-        .csv(paths, header=True)
-    )
-    return require_keys(df) if validate else df
+    # The CSV reader is used for skipping the headers only: with a separator that text
+    # doesn't hold, a record is a whole line. A line that does hold it comes as "other".
+    whole = {"header": True, "enforceSchema": True, "sep": "\u0001", "quote": "", "columnNameOfCorruptRecord": "other"}
+    records = spark.read.options(**whole).schema("line string, other string").csv(paths)
+    return _typed_rows(records.withColumn("line", F.coalesce("other", "line")), "supply", keep_quotes, validate)
 
 
 def decode_missing(df: DataFrame, int_columns: list[str], double_columns: list[str]) -> DataFrame:
