@@ -17,7 +17,7 @@ from wellspring.llm.exact_duplicates import drop_exact_duplicates
 from wellspring.llm.frames import written
 from wellspring.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from wellspring.llm.mixing import mix_sources
-from wellspring.llm.near_duplicates import near_duplicate_groups
+from wellspring.llm.near_duplicates import drop_near_duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,8 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Rows without an id can't be told apart by one and stay.
-    """
-    later = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates."""
+    return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

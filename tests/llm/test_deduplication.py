@@ -12,7 +12,7 @@ from wellspring.llm import repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import chunk_lines, remove_repeated_chunks
-from wellspring.llm.near_duplicates import near_duplicate_groups
+from wellspring.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wellspring.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -70,6 +70,17 @@ def test_near_duplicates(documents):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == {(i, len(s), root[i]) for i, s in sets.items()}
 
 
+def test_rows_without_their_own_id_are_judged_by_text(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    different = [(1, "one text"), (1, "another, longer text"), (None, "a third"), (None, "a fourth text"), (7, long), (7, "shares an id")]
+    copies = [(None, "a third"), (2, "one text"), (1, "another, longer text")]
+    near = [(7, f"{long} more"), (None, f"{long} end"), (None, f"{long} stop")]
+    kept = drop_exact_duplicates(spark.createDataFrame(different + copies + near, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(different + near)
+    left = Counter(map(tuple, drop_near_duplicates(kept).collect()))
+    assert left - Counter(different[:4] + different[5:]) in (Counter([different[4]]), Counter([near[0]])) and left.total() == 6
+
+
 @pytest.mark.parametrize("anchor_passages", [500, 0])
 def test_repeated_passages(documents, monkeypatch, anchor_passages):
     monkeypatch.setattr(repeated_passages, "ANCHOR_PASSAGES", anchor_passages)

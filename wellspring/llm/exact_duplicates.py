@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.llm.frames import written
+from wellspring.llm.frames import row_key, written
 
 SALTS = 256
 
@@ -28,14 +28,20 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     texts are equal. Of rows that repeat both id and text exactly one is kept. Other
     columns are ignored.
     """
+    return _marked(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "n_chars")
+
+
+def _marked(docs: DataFrame, *ties: str) -> DataFrame:
+    """The marks with the columns ``ties``, which order rows of equal length and id."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.regexp_replace(text, r"[ \t-\r]+", "").alias("content"),
         F.length(text).cast("long").alias("n_chars"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"),
+        *ties,
     )
-    best_first = [F.desc("n_chars"), F.asc_nulls_last("doc_id")]
+    best_first = [F.desc("n_chars"), F.asc_nulls_last("doc_id"), *ties]
     neighbours = Window.partitionBy("content", "salt")
     sorted_rows = rows.repartitionByRange("content", "salt").select(
         "doc_id",
@@ -44,6 +50,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("text_sha256"),
         F.row_number().over(neighbours.orderBy(best_first)).alias("place"),
         F.count("*").over(neighbours).alias("equal_rows"),
+        *ties,
     )
     marks = written(sorted_rows)
 
@@ -56,17 +63,17 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
         F.sum("equal_rows").over(text_rows).alias("group_size"),
     )
     kept = (F.col("leads") & (F.col("place") == 1)).alias("kept")
-    return marks.join(leaders, ["text_sha256", "salt"]).select("doc_id", "keep_id", "group_size", kept, "text_sha256", "n_chars")
+    return marks.join(leaders, ["text_sha256", "salt"]).select("doc_id", "keep_id", "group_size", kept, "text_sha256", "n_chars", *(marks[c] for c in ties))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that :func:`mark_exact_duplicates` keeps, with all their columns.
 
-    Of rows that repeat one ``doc_id``, only the longest text of that id can stay.
+    Each row is judged by its own text, whether its ``doc_id`` is missing, repeats or not.
     """
-    kept = mark_exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.max("n_chars").alias("kept_chars"))
-    length = F.length(F.coalesce("text", F.lit("")))
-    matched = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (length == F.col("kept_chars")))
-    # The join has placed the rows of an id together: one of them stays.
-    place = F.row_number().over(Window.partitionBy("kept_id").orderBy("text"))
-    return matched.withColumn("kept_place", place).where("kept_place = 1").select([docs[c] for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key().alias("row_key"))
+    kept = _marked(docs.withColumn("row_key", row_key()), "row_key").where("kept").select("row_key")
+    # Identical rows share a key. All but one go before the join, in each task first.
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    single = rows.withColumn("place", place).where("place = 1")
+    return single.join(kept, "row_key", "left_semi").select("doc.*")

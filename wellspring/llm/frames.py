@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,12 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key of a row's ``doc_id`` and text, never null; ids may be missing or repeat."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))
+    return F.unhex(F.sha2(F.concat_ws("\n", doc_id, F.coalesce("text", F.lit(""))), 256))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)``: rows ``(node, component)``.
 

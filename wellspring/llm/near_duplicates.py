@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.llm.frames import components, written
+from wellspring.llm.frames import components, row_key, written
 from wellspring.llm.words import LOWER, blocks, grams, mix
 
 BITS = 4096
@@ -149,7 +149,11 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
 
 
 def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, set_id`` and the segment ``keys`` of its set."""
+    """Per document: ``doc_id, n_shingles, set_id`` and the segment ``keys`` of its set.
+
+    A column ``row_key`` of the documents is passed on.
+    """
+    names = ["doc_id", *(c for c in docs.columns if c == "row_key")]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower, segments = size_classes(percent)
@@ -165,11 +169,12 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     keys.append(segment_keys(s, percent, lower, segments).view(np.int64) if len(s) else np.zeros(0, np.int64))
                 ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[block.rows], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                    ["doc_id", "n_shingles", "set_id", "keys"],
+                    [*(batch.column(c)[block.rows] for c in names), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
+                    [*names, "n_shingles", "set_id", "keys"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(convert, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    fields = "doc_id long, " + "row_key binary, " * ("row_key" in names) + "n_shingles long, set_id long, keys array<long>"
+    return docs.select(F.col("doc_id").cast("long"), *names[1:], "text").mapInArrow(convert, fields)
 
 
 def _family_blocks(members: DataFrame, percent: int) -> DataFrame:
@@ -189,17 +194,19 @@ def _family_blocks(members: DataFrame, percent: int) -> DataFrame:
 
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set ids, enough to connect each component."""
-    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+    # One document sends its text for each set.
+    sender = "row_key" if "row_key" in sets.columns else "doc_id"
+    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(sender).alias("sender"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
     met = classes.select("set_id", F.explode("keys").alias("key"))
     smallest = F.min("set_id").over(Window.partitionBy("key"))
     families = components(met.select(F.col("set_id").alias("a"), smallest.alias("b")))
     members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(classes.drop("keys"), "set_id")
     tasks = written(_family_blocks(members, percent))
 
-    # One document per set; a repeated doc_id is settled by the set's size and id.
+    # A repeated doc_id is settled by the set's size and id.
     # Written, so that the join with the texts is planned by the list's true size.
-    wanted = written(tasks.select("doc_id", "set_id").distinct())
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
+    wanted = written(tasks.select("sender", "set_id").distinct())
+    texts = docs.select((F.col("doc_id").cast("long") if sender == "doc_id" else F.col(sender)).alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("sender"))).select("set_id", "text")
 
     # Texts travel rather than shingles: they compress, hashes don't.
     def join_blocks(key: tuple, table: pa.Table) -> pa.Table:
@@ -220,7 +227,7 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
         ids = left + right
         return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
 
-    return tasks.drop("doc_id").join(texts, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "text").groupBy("family", "first", "second").applyInArrow(join_blocks, "a long, b long")
+    return tasks.drop("sender").join(texts, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "text").groupBy("family", "first", "second").applyInArrow(join_blocks, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -236,13 +243,35 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     component. ``component_id`` is the smallest ``doc_id`` that links lead to; null ids
     count only where a component has no other. Repeated rows give repeated rows.
     """
+    return _grouped(docs, n, percent).select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The rows of :func:`shingle_sets` with the ``leader`` of their component.
+
+    The leader is the row with the smallest ``doc_id``, then the smallest ``row_key`` if
+    the documents have one; rows without an id come last.
+    """
     sets = written(shingle_sets(docs, n, percent))
+    place = F.struct(F.isnull("doc_id").alias("missing"), *(c for c in ("doc_id", "row_key") if c in sets.columns))
     linked = components(set_links(docs, sets, n, percent))
-    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("class_doc"))
+    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(place).alias("class_leader"))
     joined = classes.join(linked.withColumnRenamed("node", "set_id"), "set_id")
-    smallest = joined.groupBy("component").agg(F.min("class_doc").alias("component_doc"))
-    merged = joined.join(smallest, "component").select("set_id", "component_doc")
-    known = classes.join(merged, "set_id", "left").select("set_id", F.coalesce("component_doc", "class_doc").alias("component_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
-    empty = sets.where("set_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    smallest = joined.groupBy("component").agg(F.min("class_leader").alias("component_leader"))
+    merged = joined.join(smallest, "component").select("set_id", "component_leader")
+    known = classes.join(merged, "set_id", "left").select("set_id", F.coalesce("component_leader", "class_leader").alias("leader"))
+    columns = [*(c for c in sets.columns if c != "keys"), "leader"]
+    empty = sets.where("set_id IS NULL").withColumn("leader", place).select(columns)
     return sets.where("set_id IS NOT NULL").join(known, "set_id", "left").select(columns).union(empty)
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component of :func:`near_duplicate_groups`, with all columns.
+
+    The smallest ``doc_id`` stays. Each row is judged by its own text, whether its id is
+    missing, repeats or not; rows that agree in both id and text stay or go together.
+    """
+    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
+    later = _grouped(keyed, n, percent).where("row_key <> leader.row_key").select("row_key").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key().alias("row_key"))
+    return rows.join(later, "row_key", "left_anti").select("doc.*")
