@@ -21,8 +21,14 @@ from wellspring.llm.near_duplicates import drop_near_duplicates
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a determinable language; fill in a missing ``lang``."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a determinable language; fill in a missing ``lang``.
+
+    Where no document has a ``lang`` to learn from, all texts with a letter stay.
+    """
+    learned = learn_languages(docs)
+    if not learned.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, learned).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

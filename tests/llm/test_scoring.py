@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from wellspring.llm.decontamination import Pattern, find_leaks
 from wellspring.llm.language_id import identify_languages, learn_languages
 from wellspring.llm.lm_scoring import fit_models, score_documents
@@ -56,6 +57,15 @@ def test_languages(spark):
     assert all(r["lang_pred"] == r["lang"] and 0 <= r["lang_score"] <= 1 for r in found)
 
 
+def test_only_texts_of_no_learned_language_are_dropped(spark):
+    known, foreign = sentences("abcdef", 20, 4), sentences("стуфхц", 1, 4)[0]
+    rows = [*((t, "aa") for t in known), (known[0], None), (foreign, None), ("12 !", None), (None, None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, known_language(spark, docs, "").collect())) == sorted([*rows[:20], (known[0], "aa")])
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["text"] for r in known_language(spark, unlabelled, "").collect()) == sorted([*known, known[0], foreign])
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     for _ in range(20):
