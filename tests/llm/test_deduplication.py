@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from wellspring.llm import repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import chunk_lines, remove_repeated_chunks
-from wellspring.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from wellspring.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, segment_keys, size_classes
 from wellspring.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -70,6 +71,15 @@ def test_near_duplicates(documents):
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == {(i, len(s), root[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("percent", "size", "more"), [(80, 4, 1), (80, 8, 2), (80, 40, 10), (90, 9, 1), (90, 90, 10)])
+def test_linked_sets_share_a_key(percent, size, more):
+    rng = np.random.default_rng(size)
+    for _ in range(3000):
+        larger = rng.integers(0, 2**64, size + more, dtype=np.uint64)
+        keys = [segment_keys(np.sort(s), percent, *size_classes(percent)) for s in (larger, larger[:size])]
+        assert len(np.intersect1d(*keys))
+
+
 def test_rows_without_their_own_id_are_judged_by_text(spark):
     long = " ".join(f"w{i}" for i in range(60))
     different = [(1, "one text"), (1, "another, longer text"), (None, "a third"), (None, "a fourth text"), (7, long), (7, "shares an id")]

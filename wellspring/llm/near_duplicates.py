@@ -4,11 +4,15 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
 (shingles) reaches a threshold; linked documents form components.
 
 Candidates come from an exact pigeonhole rule. Sets that link differ in at most ``d``
-shingles, so of ``d + 1`` hash segments of the two sets at least one is identical. Each
-set therefore sends out one key per segment, and only sets that share a key can link.
+shingles, so of more than ``d`` hash segments of the two sets at least one is identical.
+Each set therefore sends out one key per segment, and only sets that share a key can link.
 A segment holds several shingles, so documents that merely share a common passage do
 not meet.
 
+Empty segments send no key. A set with so few others that ``d`` differences can reach
+them all also sends its first shingles in hash order, so many that two such sets that
+link have one in common. This concerns short texts, and few others.
+
 Each family of candidates is joined by signature trees. A tree's leaves are documents
 with a bitmap of their shingles; an inner node holds the OR of its children's bitmaps
 and their range of set sizes. Two trees are walked together: a pair of nodes is left
@@ -34,6 +38,8 @@ FANOUT = 8
 BLOCK_DOCS = 1024
 #: Sets of up to this much larger size share the number of segments.
 CLASS_RATIO = 1.5
+#: Sets keys of single shingles apart from those of segments.
+_FIRST = 0x5851F42D4C957F2D
 
 
 def shingle_set(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -46,26 +52,35 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
 
     A pair belongs to the class of its smaller set, of size s. The larger set has at
     most ``s * 100 / percent`` shingles, and the two differ in at most
-    ``(100 - percent) / percent * s`` of them.
+    ``(100 - percent) / percent * s`` of them. A tenth more segments than that needs
+    make up for empty ones.
     """
     bounds = [1]
     while bounds[-1] < 2**40:
         bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_RATIO)))
     lower = np.array(bounds, np.int64)
-    return lower, (lower[1:] - 1) * (100 - percent) // percent + 1
+    differing = (lower[1:] - 1) * (100 - percent) // percent
+    return lower, differing + differing // 10 + 1
 
 
 def segment_keys(shingles: np.ndarray, percent: int, lower: np.ndarray, segments: np.ndarray) -> np.ndarray:
-    """One key per hash segment, for each size class in which the set may meet another."""
+    """One key per hash segment, for each size class in which the set may meet another.
+
+    Where differences may reach all segments that aren't empty, first shingles are keys too.
+    """
     size = len(shingles)
     own = int(np.searchsorted(lower, size, "right")) - 1
     least = int(np.searchsorted(lower, -(-size * percent // 100), "right")) - 1
-    keys = []
+    keys, reachable = [], False
     for k in range(least, own + 1):
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments[k])) >> np.uint64(32)
         cut = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         content = np.add.reduceat(mix(shingles), cut)
         keys.append(mix(content + mix(segment[cut] * np.uint64(2**20) + np.uint64(k))))
+        reachable |= len(cut) <= min(size, int(lower[k + 1]) - 1) * (100 - percent) // percent
+    if reachable:
+        # A linked set has at least ``percent`` of this one's shingles.
+        keys.append(mix(shingles[: size + 1 - -(-size * percent // 100)] ^ np.uint64(_FIRST)))
     return np.concatenate(keys)
 
 
