@@ -92,6 +92,16 @@ def test_toxicity(spark):
     assert found[250]["toxic_words"] == [30, 31] and found[901]["toxicity"] == found[900]["toxicity"] < 0.3
 
 
+def test_words_of_toxic_documents_only_are_evidence(spark):
+    # The toxic words of these made-up documents stand in four of them each.
+    plain = sentences("abcdefgh", 300, 8)
+    docs = [(i, f"{t} {('vile', 'foul', 'nasty', 'grim')[i // 10 % 4]}" if i % 10 == 0 and i < 160 else t) for i, t in enumerate(plain)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0 and i < 160)) for i in range(300)], "doc_id long, toxic int")
+    found = tag_toxicity(frame, learn_toxicity(frame, labels)).where("doc_id % 10 = 0 AND doc_id < 160").collect()
+    assert [r["toxic_words"] for r in found] == [[30]] * 16
+
+
 def test_loss_difference_prefers_the_target(spark):
     frame = lambda rows: spark.createDataFrame([(t,) for t in rows], "text string")
     target, rest = (["red green blue " * 9] * 5, ["one two three four " * 9] * 50)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
@@ -32,7 +32,8 @@ from wellspring.llm.words import Block, blocks
 TRAINING_DOCS = 20_000
 #: Lower bounds of the evidence classes, in log-odds.
 EVIDENCE = np.array([2.0, 3.5, 5.0])
-#: A word is evidence only when its log-odds are this many standard errors above zero.
+#: A word is evidence only when the likelihood ratio of its share in toxic and clean
+#: documents is as large as that of a normal variable so many standard deviations out.
 SIGNIFICANCE = 4.0
 MIN_DOCS = 4
 
@@ -47,6 +48,20 @@ def _hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(block.data).view(np.int64), words.first
 
 
+def _likelihood_ratio(toxic: Column, both: Column, toxic_docs: int, docs: int) -> Column:
+    """The G statistic of a word in ``toxic`` of the toxic documents and ``both`` of all.
+
+    Unlike the log-odds' standard error it holds for words that no clean document has.
+    """
+
+    def x_log_x(x: Column) -> Column:
+        return x * F.log(F.greatest(x, F.lit(1)))
+
+    cells = [toxic, both - toxic, toxic_docs - toxic, docs - toxic_docs - both + toxic, F.lit(docs)]
+    margins = [both, docs - both, F.lit(toxic_docs), F.lit(docs - toxic_docs)]
+    return 2 * (sum(map(x_log_x, cells)) - sum(map(x_log_x, margins)))
+
+
 @dataclass
 class Chain:
     """Texts as their evidence words: ``kind[i]`` is a word's class and ``gap[i]`` the
@@ -208,9 +223,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     counts = training.mapInArrow(documents_with, "word long, is_toxic int").groupBy("word").agg(F.sum("is_toxic").alias("t"), F.count("*").alias("n"))
     t, c = F.col("t") + 0.5, F.col("n") - F.col("t") + 0.5
     odds = F.log(t / (toxic_docs + 1 - t)) - F.log(c / (clean_docs + 1 - c))
-    error = F.sqrt(1 / t + 1 / c)
-    strong = counts.where((F.col("t") >= MIN_DOCS) & (F.col("t") * 1000 >= toxic_docs)).select("word", odds.alias("odds"), error.alias("error"))
-    evidence = strong.where((F.col("odds") >= float(EVIDENCE[0])) & (F.col("odds") >= SIGNIFICANCE * F.col("error"))).toPandas().sort_values("word")
+    ratio = _likelihood_ratio(F.col("t"), F.col("n"), toxic_docs, toxic_docs + clean_docs)
+    strong = counts.where((F.col("t") >= MIN_DOCS) & (F.col("t") * 1000 >= toxic_docs)).select("word", odds.alias("odds"), ratio.alias("ratio"))
+    evidence = strong.where((F.col("odds") >= float(EVIDENCE[0])) & (F.col("ratio") >= SIGNIFICANCE**2)).toPandas().sort_values("word")
     words = evidence.word.to_numpy(np.int64)
     kinds = np.searchsorted(EVIDENCE, evidence.odds.to_numpy(), "right") - 1
 
