@@ -117,6 +117,20 @@ def test_repeated_line_chunks(spark):
         assert [x for x in texts[i].split("\n") if x.startswith("line")] == [x for x in found[i]["text"].split("\n") if x.startswith("line")]
 
 
+def test_short_runs_of_lines_are_found(spark):
+    rng = random.Random(4)
+    own = lambda: [f"line {rng.random()}" for _ in range(rng.randint(4, 9))]
+    runs = [[f"shared {i} {k}" for k in range(10)] for i in range(100)]
+    texts = ["\n".join(own() + run + own()) for run in runs] + ["\n".join(own() + run) for run in runs]
+    assert all(chunk.count("\n") in (1, 2, 3) for text in texts for chunk in chunk_lines(text))
+    found = [r["text"] for r in remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert found[:100] == texts[:100]
+    left = [text.count("shared") for text in found[100:]]
+    assert sum(left) < 400
+    # A run that ends a document loses its last line too where the cuts agree.
+    assert any(not text.endswith(run[-1]) for text, run in zip(found[100:], runs))
+
+
 def test_operators_take_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (mark_exact_duplicates, near_duplicate_groups, remove_repeated_passages, remove_repeated_chunks):

@@ -1,8 +1,9 @@
 """Line deduplication with content-defined chunks.
 
-A document's lines are cut into chunks where a rolling hash over the last line hashes
-meets a condition. The cuts depend on the lines around them only, so a repeated run of
-lines falls into the same chunks wherever it stands. Of a chunk of several lines that
+A document's lines are cut into chunks where the line hashes have a local minimum, and
+every two lines where those are far apart. The cuts depend on the lines around them only,
+so a repeated run of lines falls into the same chunks wherever it stands, except at its
+ends. Of a chunk of several lines that
 occurs more than once, the first occurrence stays and the others are removed, after
 their bytes have been compared.
 """
@@ -18,27 +19,26 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from wellspring.llm.frames import append_columns, written
 
-#: Lines that the rolling hash covers.
-ROLLING = 2
-#: A cut follows one line in so many, on average.
-CHUNK_LINES = 4
-
 
 def chunk_lines(text: str | None) -> list[str]:
-    """The text in chunks of whole lines, line feeds included; joined they are the text."""
+    """The text in chunks of two or three lines, line feeds included; joined they are the text.
+
+    Only a text of a single line has a chunk of one.
+    """
     if not text:
         return []
     lines = [line + "\n" for line in text.split("\n")]
     lines[-1] = lines[-1][:-1]
-    chunks, start, hashes = [], 0, []
-    for i, line in enumerate(lines, 1):
-        hashes = [*hashes, zlib.crc32(line.strip().encode())][-ROLLING:]
-        rolled = 0
-        for h in hashes:
-            rolled = (rolled * 0x01000193 + h) & 0xFFFFFFFF
-        if (rolled * 0x9E3779B1 >> 16) % CHUNK_LINES == 0 or i == len(lines):
-            chunks.append("".join(lines[start:i]))
-            start = i
+    if not lines[-1]:
+        lines.pop()
+    hashes = [zlib.crc32(line.strip().encode()) * 0x9E3779B1 & 0xFFFFFFFF for line in lines]
+    cuts = [i + 1 for i in range(1, len(lines) - 2) if hashes[i - 1] > hashes[i] <= hashes[i + 1]]
+    chunks, start = [], 0
+    for end in [*cuts, len(lines)]:
+        while start < end:
+            stop = start + 2 if end - start > 3 else end
+            chunks.append("".join(lines[start:stop]))
+            start = stop
     return chunks
 
 
@@ -48,19 +48,19 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     Returns all columns with ``text`` replaced by what is left, and with ``n_chunks`` and
     ``n_removed_chunks`` (columns of those names are replaced). "Before" is by ``doc_id``
     and place in the document; a null id comes first. Single lines always stay. A null text
-    stays null and an empty one empty. Rows that repeat an id and text count as one.
+    stays null and an empty one empty. A line feed at a chunk's end makes no difference. Rows that repeat an id and text count as one.
     """
 
     def prepare():
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            return [pa.array([chunk_lines(text.as_py()) for text in batch.column("text")], pa.list_(pa.string()))]
+            return [pa.array([[chunk.removesuffix("\n") for chunk in chunk_lines(text.as_py())] for text in batch.column("text")], pa.list_(pa.string()))]
 
         return compute
 
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     chunked = append_columns(keyed.select("doc_id", "row_key", "text"), StructType().add("chunks", ArrayType(StringType())), prepare)
     place = F.struct("doc_id", "row_key", "at").alias("place")
-    pieces = chunked.select("doc_id", "row_key", F.posexplode("chunks").alias("at", "chunk")).where(F.col("chunk").rlike(r"\n[^\n]")).select(F.xxhash64("chunk").alias("hash"), place, "chunk")
+    pieces = chunked.select("doc_id", "row_key", F.posexplode("chunks").alias("at", "chunk")).where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S")).select(F.xxhash64("chunk").alias("hash"), place, "chunk")
     # Grouping by the chunk itself compares the bytes of all that share its hash.
     repeated = written(pieces.groupBy("hash", "chunk").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place")).where("first_place <> last_place").drop("last_place"))
     later = pieces.select("hash", "place").join(repeated, "hash").where("place <> first_place")
@@ -72,7 +72,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
             for text, drop in zip(batch.column("text"), batch.column("removed")):
                 chunks = chunk_lines(text.as_py())
                 dropped = {(x["at"], x["chunk"]) for x in drop.as_py() or ()}
-                kept = [chunk for at, chunk in enumerate(chunks) if (at, chunk) not in dropped]
+                kept = [chunk for at, chunk in enumerate(chunks) if (at, chunk.removesuffix("\n")) not in dropped]
                 texts.append("".join(kept) if text.is_valid else None)
                 sizes.append(len(chunks))
                 gone.append(len(chunks) - len(kept))
