@@ -104,13 +104,6 @@ class _Dictionary:
         salts = np.array([zlib.crc32(x.encode()) for x in self.langs.to_pylist()], np.uint64)
         return mix(both + salts[self.lang]) if len(both) else both
 
-    def word_ids(self) -> np.ndarray:
-        """Equal numbers for equal words."""
-        ends = np.concatenate([[0], np.cumsum(self.words.ends - self.words.starts)])
-        data = self.block.data[~SPACE[self.block.data]]
-        words = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-        return words.dictionary_encode().indices.to_numpy().astype(np.int64)
-
 
 def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     values, first, group = np.unique(keys, return_index=True, return_inverse=True)
@@ -156,7 +149,7 @@ def _count_phrases(shared, max_words: int):
             for block in blocks(batch.column("chunk")):
                 found, text = _Dictionary(batch, block), block.data.tobytes()
                 frequent = found.pairs & _may_hold(table, found.keys())
-                word = found.word_ids()
+                word = found.words.ids(block.data)
                 spread = int(word.max(initial=0)) + 1
                 at = np.flatnonzero(found.weight)
                 phrase = found.lang[at].astype(np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.llm.collocations import collocations, top_collocations
 from wellspring.llm.decontamination import find_leaks
 from wellspring.llm.exact_duplicates import mark_exact_duplicates
 from wellspring.llm.language_id import identify_languages, learn_languages
@@ -12,6 +13,7 @@ from wellspring.llm.line_chunks import remove_repeated_chunks
 from wellspring.llm.lm_scoring import fit_models, score_documents
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import near_duplicate_groups
+from wellspring.llm.quality_rules import STATISTICS, judge_quality
 from wellspring.llm.repeated_passages import remove_repeated_passages
 from wellspring.llm.toxicity import learn_toxicity, tag_toxicity
 from wellspring.llm.warc import read_pages, write_pages
@@ -101,3 +103,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the corpus's words, drawn to the target mixture of sources."""
     mixed = mix_sources(table(spark, folder, "documents"), domain_of_source(), MIXTURE)
     return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics and whether the quality rules keep it."""
+    judged = judge_quality(table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words."""
+    return top_collocations(collocations(table(spark, folder, "documents")))

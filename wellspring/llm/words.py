@@ -85,6 +85,16 @@ class Words:
         np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
+    def ids(self, data: np.ndarray) -> np.ndarray:
+        """Numbers from 0 up, equal for equal words of this block and only for those."""
+        inside = np.zeros(len(data) + 1, np.int8)
+        inside[self.starts] += 1
+        inside[self.ends] -= 1
+        kept = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+        ends = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(kept)])
+        return words.dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the runs of ``n`` consecutive words (of one text)."""
