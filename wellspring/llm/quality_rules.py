@@ -62,14 +62,28 @@ def _per_line(pattern: str) -> Callable[[pa.Array, dict[str, np.ndarray]], np.nd
     return measure
 
 
+def _stuttered(texts: pa.Array, statistics: dict[str, np.ndarray]) -> np.ndarray:
+    """The share of words that only repeat the word before them."""
+    share = np.zeros(len(texts))
+    for block in blocks(texts):
+        words = block.words()
+        ids = words.ids(block.data)
+        again = np.append(False, ids[1:] == ids[:-1])[: len(ids)]
+        again[words.first[:-1][np.diff(words.first) > 0]] = False
+        total = np.concatenate([[0], np.cumsum(again)])[words.first]
+        share[block.rows] = np.diff(total) / np.maximum(np.diff(words.first), 1)
+    return share
+
+
 RULES = [
     Rule("symbols", lambda texts, s: s["n_symbols"] / np.maximum(s["n_words"], 1), 0.1),
     Rule("long words", lambda texts, s: s["word_chars"] / np.maximum(s["n_words"], 1), 15),
-    Rule("repeated lines", lambda texts, s: s["n_dup_lines"] / (1 + pc.count_substring(texts, "\n").to_numpy(zero_copy_only=False)), 0.3),
+    Rule("repeated lines", lambda texts, s: s["n_dup_lines"] / (1 + pc.count_substring(texts, "\n").to_numpy(zero_copy_only=False)), 0.5),
     Rule("capitals", _per_word(r"\p{Lu}{3,}"), 0.3),
     Rule("numbers", _per_word(r"\b[0-9]+\b"), 0.5),
     Rule("bullets", _per_line(r"(?m)^[ \t]*[-*•‣]"), 0.9),
     Rule("cut lines", _per_line(r"(?m)(\.\.\.|…)[ \t\r]*$"), 0.3),
+    Rule("repeated words", _stuttered, 0.3),
     Rule("shouting", _per_word(r"[!?]{2,}"), 0.3),
 ]
 
