@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wellspring.operators.aggregates import FULL
 from wellspring.operators.change import REPLACEMENT_CHARACTER
+from wellspring.operators.joins import broadcast_if_small
 
 
 def country_code() -> Column:
@@ -103,3 +104,74 @@ def country_lookup(*tables: DataFrame) -> DataFrame:
     names = spellings.groupBy("country_code", intact.alias("name")).agg(F.sum("n").alias("n"), F.count("country").alias("spelled"))
     best = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name")))
     return names.groupBy("country_code").agg(best["name"].alias("country"), F.sum("spelled").alias("n_names"), F.sum("n").alias("n_rows"))
+
+
+def area_values(df: DataFrame, measure: str = "basic") -> DataFrame:
+    """The agreed values of sub-national areas, those whose code has a dot."""
+    return agreed_values(df, measure).where(F.contains("code", F.lit(".")))
+
+
+def coverage_rollup(df: DataFrame) -> DataFrame:
+    """Yearly basic coverage of every region, every country and all areas together.
+
+    Areas are summed up per region first; countries and the total add up those sums, so all
+    levels agree and the hot ones are small by then. A region is the part of a code before
+    its second dot.
+    """
+    region = F.substring_index("code", ".", 2).alias("region")
+    sums = area_values(df).groupBy("year", country_code().alias("country"), region).agg(
+        F.count("*").alias("n"), F.count_if(F.col("basic") == FULL).alias("full"), F.sum("basic").alias("total")
+    )
+    year, country, region = (F.col(c) for c in ("year", "country", "region"))
+    levels = sums.groupingSets([[year, country, region], [year, country], [year]], year, country, region).agg(
+        F.grouping("region").alias("above_regions"),
+        F.grouping("country").alias("above_countries"),
+        F.sum("n").alias("n_areas"),
+        F.sum("full").alias("n_full"),
+        (F.sum("total") / F.sum("n")).alias("mean_basic"),
+    )
+    level = F.when(F.col("above_countries") == 1, "all").when(F.col("above_regions") == 1, "country").otherwise("region")
+    return levels.select(level.alias("level"), F.coalesce("region", "country", F.lit("all")).alias("place"), "year", "n_areas", "n_full", "mean_basic")
+
+
+def coverage_inequality(df: DataFrame) -> DataFrame:
+    """The Gini coefficient of basic coverage over each country's areas, per year.
+
+    Areas are counted per level first. The differences of all pairs then follow from running
+    sums over the levels in order: an area at a level differs from all areas below it by the
+    level times their number, less their sum. NULL where the mean is 0.
+    """
+    levels = area_values(df).groupBy(country_code().alias("country_code"), "year", F.col("basic").cast("double").alias("level")).agg(F.count("*").alias("n"))
+    below = Window.partitionBy("country_code", "year").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    n, total = F.col("n"), F.col("n") * F.col("level")
+    apart = n * (F.col("level") * F.coalesce(F.sum(n).over(below), F.lit(0)) - F.coalesce(F.sum(total).over(below), F.lit(0.0)))
+    summed = levels.withColumn("apart", apart).groupBy("country_code", "year").agg(F.sum(n).alias("n_areas"), F.sum(total).alias("total"), F.sum("apart").alias("apart"))
+    gini = F.when(F.col("total") != 0, F.col("apart") / (F.col("n_areas") * F.col("total")))
+    return summed.select("country_code", "year", "n_areas", gini.alias("gini"))
+
+
+def estimate_safe_water(access: DataFrame, supply: DataFrame) -> DataFrame:
+    """Safely managed water of every area and year: as reported, and as estimated.
+
+    Water is safely managed if it is on premises, available and clean, so the least of those
+    three shares (basic coverage where none is known) says most about it. The estimate is
+    the mean of the values reported where that share is the same and the same of the three
+    are known. The pair's own value is taken out of that mean, and the mean of all others is
+    put in as one more value, so pairs without their like have an estimate too.
+    """
+    shares = ["access_on_premises", "available_when_needed", "free_from_contamination"]
+    managed = F.when(F.min("safely_managed") == F.max("safely_managed"), F.min("safely_managed"))
+    pairs = supply.groupBy("code", "year").agg(managed.alias("reported"), *[F.min(s).alias(s) for s in shares])
+    basic = access.groupBy("code", "year").agg(F.min("basic").alias("basic"))
+    least = F.coalesce(F.least(*shares), "basic", F.lit(-1)).alias("least")
+    known = F.concat(*[F.col(s).isNotNull().cast("int").cast("string") for s in shares]).alias("known")
+    rows = pairs.join(basic, ["code", "year"], "left").select("code", "year", "reported", least, known)
+
+    # One row per share and combination, whatever the number of areas.
+    alike = broadcast_if_small(rows.groupBy("least", "known").agg(F.count("reported").alias("n"), F.coalesce(F.sum("reported"), F.lit(0)).alias("total")), materialize=True)
+    overall = alike.agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
+    own, one = F.coalesce("reported", F.lit(0)), F.col("reported").isNotNull().cast("int")
+    others = F.coalesce(F.try_divide(F.col("all_total") - own, F.col("all_n") - one), F.lit(50.0))
+    mean = (F.col("total") - own + others) / (F.col("n") - one + 1)
+    joined = rows.join(alike.join(F.broadcast(overall)), ["least", "known"])
+    return joined.select("code", "year", "reported", F.greatest(F.lit(0.0), F.least(F.lit(100.0), mean)).alias("estimate"))

@@ -17,13 +17,15 @@ import logging
 import os
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellspring.functions.time import utc_month_start
 from wellspring.operators.joins import broadcast_if_small
-from wellspring.schemas import ACCESS_MEASURES, SUPPLY_MEASURES
+from wellspring.schemas import ACCESS_COLUMNS, ACCESS_MEASURES, SUPPLY_MEASURES
 from wellspring.session import checkpoint_root, work_dir
 from wellspring.sources import lines as L
 from wellspring.sources import tables as T
@@ -42,10 +44,11 @@ class IngestResult:
     path: str
     source: str
     counts: dict[str, int]
+    schema: StructType
 
-    def typed(self, spark: SparkSession) -> DataFrame:
-        """The typed table: ``line_id`` and the typed columns of every good line."""
-        return L.good_rows(self._read(spark, L.GOOD), self.source)
+    def typed(self, spark: SparkSession, *extra: str) -> DataFrame:
+        """The typed table: ``line_id``, the typed columns and any ``extra`` ones of every good line."""
+        return L.good_rows(self._read(spark, L.GOOD), self.source, *extra)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Bad lines with file name, line number and reason."""
@@ -53,7 +56,7 @@ class IngestResult:
 
     def _read(self, spark: SparkSession, status: str) -> DataFrame:
         # Partition pruning keeps the read to the one status folder.
-        return spark.read.parquet(self.path).where(F.col("status") == status)
+        return spark.read.schema(self.schema).parquet(self.path).where(F.col("status") == status)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, source: str, out_dir: str) -> IngestResult:
@@ -70,9 +73,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, source: str, out_dir: st
     classified.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     counts = {
         r["status"]: r["count"]
-        for r in spark.read.parquet(out_dir).groupBy("status").count().collect()
+        for r in spark.read.schema(classified.schema).parquet(out_dir).groupBy("status").count().collect()
     }
-    return IngestResult(out_dir, source, counts)
+    return IngestResult(out_dir, source, counts, classified.schema)
 
 
 def read_csv_lines(lines: DataFrame, source: str, validate: bool = False, keep_quotes: bool = False) -> DataFrame:
@@ -222,18 +225,91 @@ def latest_per_key(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
+def version_history(lines: DataFrame) -> DataFrame:
+    """Every version of each area's yearly access figures, with the time it held.
+
+    A delivery starts a new version where a measure differs from the delivery before it, so
+    a value that comes back is a version of its own. ``valid_to`` is NULL for current ones.
+    Repeated lines are folded to one row per arrival before the history of a ``(code, year)``
+    is put in order, so that window holds no more rows than there were deliveries.
+    """
+    good = L.good_rows(L.classify_access_lines(lines), "access", *ARRIVAL_ORDER)
+    last = F.max(F.struct("file_name", "line_no", "line_id", F.struct(*ACCESS_MEASURES).alias("values")))["values"]
+    arrivals = good.groupBy("code", "year", "received_at").agg(last.alias("values"))
+    history = Window.partitionBy("code", "year").orderBy("received_at")
+    before = F.lag(F.struct("values")).over(history)
+    versions = arrivals.withColumn("before", before).where(~F.struct("values").eqNullSafe(F.col("before")))
+    return versions.select("code", "year", "values.*", F.col("received_at").alias("valid_from"), F.lead("received_at").over(history).alias("valid_to"))
+
+
+def as_known_at(history: DataFrame, instant: datetime) -> DataFrame:
+    """The figures of :func:`version_history` that were current at ``instant``."""
+    held = (F.col("valid_from") <= F.lit(instant)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(instant)))
+    return history.where(held).drop("valid_from", "valid_to")
+
+
+def current_indicators(access: DataFrame, supply: DataFrame) -> DataFrame:
+    """One row per ``(code, year)`` of either source, with the measures received last.
+
+    Takes good rows with their arrival (:data:`ARRIVAL_ORDER`). The name is the supply
+    line's where there is one. Both sides are aggregated by the key that joins them, so the
+    join needs no shuffle of its own.
+    """
+    a = latest_per_key(access, ["country", *ACCESS_MEASURES]).withColumnsRenamed({"line_id": "access_line_id", "country": "access_country"})
+    s = latest_per_key(supply, ["country", *SUPPLY_MEASURES]).withColumnsRenamed({"line_id": "supply_line_id", "country": "supply_country"})
+    country = F.when(F.col("supply_line_id").isNotNull(), F.col("supply_country")).otherwise(F.col("access_country"))
+    joined = a.join(s, ["code", "year"], "full")
+    return joined.select("code", "year", country.alias("country"), *ACCESS_MEASURES, *SUPPLY_MEASURES, "access_line_id", "supply_line_id")
+
+
+def publish_indicators(access_lines: DataFrame, supply_lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Publish the latest measures of all deliveries as ``table`` and bad lines as ``quarantine``.
+
+    Each line is parsed once. The names change hands when both tables are written, so a run
+    that fails leaves the earlier ones readable. Returns the published table.
+    """
+    spark = access_lines.sparkSession
+    access = ingest_lines(spark, access_lines, "access", work_dir(spark, "access-ingest"))
+    supply = ingest_lines(spark, supply_lines, "supply", work_dir(spark, "supply-ingest"))
+    current = current_indicators(access.typed(spark, *ARRIVAL_ORDER), supply.typed(spark, *ARRIVAL_ORDER))
+    publish(access.quarantine(spark).unionByName(supply.quarantine(spark)).write, spark, quarantine)
+    return write_current_table(current, table)
+
+
+def release_changes(access_lines: DataFrame, supply_lines: DataFrame, old: datetime, new: datetime) -> DataFrame:
+    """Every figure that differs between two releases: ``code, year, measure, old_value, new_value``.
+
+    A release has, per ``(code, year)``, the line received last before its instant. Both are
+    found in one pass, as two maxima over the same rows.
+    """
+    changes = []
+    for lines, source in ((access_lines, "access"), (supply_lines, "supply")):
+        measures = ACCESS_MEASURES if source == "access" else SUPPLY_MEASURES
+        good = L.good_rows(L.classify_lines(lines, source), source, *ARRIVAL_ORDER).where(F.col("received_at") < F.lit(new))
+        row = F.struct(*ARRIVAL_ORDER, "line_id", *measures)
+        releases = good.groupBy("code", "year").agg(
+            F.max(F.when(F.col("received_at") < F.lit(old), row)).alias("before"), F.max(row).alias("after")
+        )
+        pairs = [F.struct(F.lit(m).alias("measure"), F.col(f"before.{m}").cast("double").alias("old_value"), F.col(f"after.{m}").cast("double").alias("new_value")) for m in measures]
+        changes.append(releases.select("code", "year", F.inline(F.array(*pairs))))
+    return changes[0].union(changes[1]).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def publish(writer: DataFrameWriter, spark: SparkSession, table: str) -> DataFrame:
-    """Write a table into a folder of its own, then let the name point to it.
+    """Write a table under a name of its own, then let the view ``table`` show it.
 
-    The returned rows stay those of this run when a later run takes over the name, and
-    until the write has ended the name keeps the table it had.
+    Readers find a complete table at any time: until the write has ended the view shows the
+    table that it had, and then one change of the catalog turns it to the new one. Earlier
+    tables stay, so rows that were read from them remain readable. A name that belongs to a
+    table rather than to a view is refused, never replaced.
     """
-    folder = work_dir(spark, "table")
+    current = spark.catalog.tableExists(table)
+    if current and spark.catalog.getTable(table).tableType != "VIEW":
+        raise ValueError(f"{table} is a table, and publishing replaces views only")
     fresh = f"{table.rstrip('`')}_{uuid.uuid4().hex}" + ("`" if table.endswith("`") else "")
-    writer.option("path", folder).saveAsTable(fresh)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
-    return spark.read.parquet(folder)
+    writer.option("path", work_dir(spark, "table")).saveAsTable(fresh)
+    spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {table} AS SELECT * FROM {fresh}")
+    return spark.table(table)
 
 
 def write_current_table(df: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
@@ -329,4 +405,22 @@ def write_levels_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed access table partitioned by year and read it back."""
     db = ensure_database(spark)
     table = f"`{db}`.access_levels_by_year"
-    return write_partitioned_by_year(T.access_levels(spark, tables_dir), table).select(*T.ACCESS_SCHEMA.fieldNames())
+    return write_partitioned_by_year(T.access_levels(spark, tables_dir), table).select(*ACCESS_COLUMNS)
+
+
+def area_year_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each area's yearly access figures, with the time it held."""
+    return version_history(T.access_lines(spark, tables_dir))
+
+
+def publish_current_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each area and year once, with its latest measures of both sources."""
+    db = ensure_database(spark)
+    lines = T.access_lines(spark, tables_dir), T.supply_lines(spark, tables_dir)
+    return publish_indicators(*lines, f"`{db}`.current_indicators", f"`{db}`.indicator_quarantine")
+
+
+def release_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure added, revised or withdrawn between the releases of 2022 and 2023."""
+    releases = datetime(2022, 1, 1, tzinfo=timezone.utc), datetime(2023, 1, 1, tzinfo=timezone.utc)
+    return release_changes(T.access_lines(spark, tables_dir), T.supply_lines(spark, tables_dir), *releases)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import aggregates as agg
-from wellspring.operators import areas, change, groups, quality, ranking, selection
+from wellspring.operators import areas, change, groups, peers, quality, ranking, selection, series
 from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
 from wellspring.session import checkpoint_root
 from wellspring.sources.tables import access_levels, supply_levels
@@ -264,6 +264,36 @@ def country_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.country_lookup(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
 
 
+def coverage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly basic coverage of every region, every country and all areas together."""
+    return areas.coverage_rollup(access_levels(spark, tables_dir))
+
+
+def coverage_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unequally basic coverage is spread over each country's areas, per year."""
+    return areas.coverage_inequality(access_levels(spark, tables_dir))
+
+
+def steady_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, the series closest to its reported basic coverage that never falls."""
+    return series.steady_coverage(access_levels(spark, tables_dir))
+
+
+def coverage_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's periods of steady trend in basic coverage."""
+    return series.coverage_breaks(access_levels(spark, tables_dir))
+
+
+def similar_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's five closest peers by water profile."""
+    return peers.similar_areas(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
+
+
+def estimate_safe_water(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Safely managed water of every area and year, as reported and as estimated."""
+    return areas.estimate_safe_water(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
+
+
 def access_supply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Access and supply measures of the same area and year in one wide row."""
     return quality.access_supply_join(access_levels(spark, tables_dir), supply_levels(spark, tables_dir))
