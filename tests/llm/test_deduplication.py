@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wellspring.llm import repeated_passages
+from wellspring.llm import near_duplicates, repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import chunk_lines, remove_repeated_chunks
@@ -55,7 +55,9 @@ def test_exact_duplicates(documents):
     assert kept.columns == documents.columns and kept.count() == len(by_hash)
 
 
-def test_near_duplicates(documents):
+@pytest.mark.parametrize("block_docs", [1024, 4])
+def test_near_duplicates(documents, monkeypatch, block_docs):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", block_docs)
     sets = {}
     for doc_id, text, _ in make_documents():
         w = (text or "").encode().lower().split()

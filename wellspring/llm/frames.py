@@ -46,7 +46,8 @@ def components(edges: DataFrame) -> DataFrame:
     neighbour and keeps the edges between what is left, so both shrink by a factor from
     round to round. At the end the merges are followed from the last round to the first.
     """
-    links = written(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = written(edges.where("a <> b").select(both_ways).distinct())
     merges = []
     while not links.isEmpty():
         merges.append(written(links.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component"))))

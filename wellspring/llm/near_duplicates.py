@@ -17,13 +17,16 @@ Each family of candidates is joined by signature trees. A tree's leaves are docu
 with a bitmap of their shingles; an inner node holds the OR of its children's bitmaps
 and their range of set sizes. Two trees are walked together: a pair of nodes is left
 out when the largest overlap that their bitmaps and sizes permit is too small, or when
-all their documents are linked already; what is left is compared exactly. Large
-families are cut into blocks, and each task joins two blocks.
+all their documents are linked already. Large families are cut into blocks, and each task
+joins two blocks.
+
+Bitmaps are small, so they are joined first. That leaves much smaller families, of
+documents whose bitmaps allow a link; only their texts are moved and compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from wellspring.llm.frames import components, row_key, written
 from wellspring.llm.words import LOWER, blocks, grams, mix
 
-BITS = 4096
+BITS = 2048
 FANOUT = 8
 BLOCK_DOCS = 1024
 #: Sets of up to this much larger size share the number of segments.
@@ -84,15 +87,17 @@ def segment_keys(shingles: np.ndarray, percent: int, lower: np.ndarray, segments
     return np.concatenate(keys)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The bitmap of a set: one bit for each shingle, which others may share."""
+    bits = np.zeros(BITS, bool)
+    bits[(mix(shingles) % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 class SignatureTree:
     """Documents with their shingle bitmaps, and the OR of each ``FANOUT`` of them above."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        bits = np.zeros((len(sets), BITS // 64), np.uint64)
-        for row, s in zip(bits, sets):
-            at = mix(s) % np.uint64(BITS)
-            np.bitwise_or.at(row, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
-        size = np.array([len(s) for s in sets], np.int64)
+    def __init__(self, bits: np.ndarray, size: np.ndarray):
         # slack: shingles that share a bit with another one of their own document
         self.levels = [(bits, size, size, size - np.bitwise_count(bits).sum(1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
@@ -100,6 +105,9 @@ class SignatureTree:
             at = np.arange(0, len(bits), FANOUT)
             self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(slack, at)))
 
+    def __len__(self) -> int:
+        return len(self.levels[0][0])
+
 
 def _possible(a, b, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether node pairs can hold a link, by size range and maximum overlap."""
@@ -115,14 +123,15 @@ def _possible(a, b, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     return sized & (overlap * (100 + percent) >= percent * (low_a[i] + low_b[j]))
 
 
-def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
+def linked_pairs(a: SignatureTree, other: SignatureTree | None, percent: int, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
     """Pairs of documents that link, enough of them to connect all that do.
 
-    Positions count through ``left`` and then ``right``; without ``right``, the pairs
-    are those within ``left``.
+    Positions count through ``a`` and then ``other``; without ``other``, the pairs are those
+    within ``a``. ``linked`` decides on pairs that the bitmaps allow.
     """
-    sets = left + (right or [])
-    parent = list(range(len(sets)))
+    b = a if other is None else other
+    shift = 0 if other is None else len(a)
+    parent = list(range(shift + len(b)))
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -130,9 +139,6 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
             x = parent[x]
         return x
 
-    a = SignatureTree(left)
-    b = SignatureTree(right) if right is not None else a
-    shift = len(left) if right is not None else 0
     found: list[tuple[int, int]] = []
     zero = np.zeros(1, np.int64)
     stack = [(len(a.levels) - 1, len(b.levels) - 1, zero, zero)]
@@ -144,11 +150,9 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
             stack += [(u, v, i[s : s + 4096], j[s : s + 4096]) for s in range(0, len(i), 4096)]
         elif u == v == 0:
             for x, y in zip(i.tolist(), (j + shift).tolist()):
-                if x != y and root(x) != root(y):
-                    common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if common * 100 >= percent * (len(sets[x]) + len(sets[y]) - common):
-                        parent[root(x)] = root(y)
-                        found.append((x, y))
+                if x != y and root(x) != root(y) and linked(x, y):
+                    parent[root(x)] = root(y)
+                    found.append((x, y))
         elif len(i):
             step_a, step_b = u >= v, v >= u
             if step_a:
@@ -157,92 +161,138 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
                 i, j = (np.repeat(i, FANOUT), np.repeat(j, FANOUT) * FANOUT + np.tile(np.arange(FANOUT), len(j)))
             u, v = u - step_a, v - step_b
             there = (i < len(a.levels[u][0])) & (j < len(b.levels[v][0]))
-            if right is None and u == v:
+            if other is None and u == v:
                 there &= i <= j
             stack.append((u, v, i[there], j[there]))
     return found
 
 
-def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, set_id`` and the segment ``keys`` of its set.
+def _set_id(shingles: np.ndarray, n: int) -> int:
+    return int(mix(np.add.reduce(mix(shingles ^ np.uint64(n)), keepdims=True))[0].view(np.int64))
+
+
+def _block_sets(texts: pa.Array, n: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """The shingle set of every text, block by block."""
+    for block in blocks(texts):
+        words = block.words()
+        hashes = words.hashes(LOWER[block.data])
+        yield block.rows, [shingle_set(hashes[a:b], n) for a, b in zip(words.first[:-1], words.first[1:])]
 
-    A column ``row_key`` of the documents is passed on.
+
+def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Per document: ``doc_id, n_shingles, set_id, lowest, bits``, the last three of its set.
+
+    ``lowest`` is the smallest shingle, ``bits`` the :func:`signature`. A column ``row_key``
+    of the documents is passed on.
     """
     names = ["doc_id", *(c for c in docs.columns if c == "row_key")]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lower, segments = size_classes(percent)
         for batch in batches:
-            for block in blocks(batch.column("text")):
-                words = block.words()
-                hashes = words.hashes(LOWER[block.data])
-                sizes, ids, keys = [], [], []
-                for a, b in zip(words.first[:-1], words.first[1:]):
-                    s = shingle_set(hashes[a:b], n)
-                    sizes.append(len(s))
-                    ids.append(int(mix(np.add.reduce(mix(s ^ np.uint64(n)), keepdims=True))[0].view(np.int64)) if len(s) else None)
-                    keys.append(segment_keys(s, percent, lower, segments).view(np.int64) if len(s) else np.zeros(0, np.int64))
-                ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[block.rows] for c in names), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                    [*names, "n_shingles", "set_id", "keys"],
-                )
-
-    fields = "doc_id long, " + "row_key binary, " * ("row_key" in names) + "n_shingles long, set_id long, keys array<long>"
+            for rows, sets in _block_sets(batch.column("text"), n):
+                columns = [
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_set_id(s, n) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([int(s[0].view(np.int64)) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[rows] for c in names), *columns], [*names, "n_shingles", "set_id", "lowest", "bits"])
+
+    fields = "doc_id long, " + "row_key binary, " * ("row_key" in names) + "n_shingles long, set_id long, lowest long, bits binary"
     return docs.select(F.col("doc_id").cast("long"), *names[1:], "text").mapInArrow(convert, fields)
 
 
+def set_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The :func:`segment_keys` of every set: ``set_id, key``.
+
+    A task sends the keys of equal texts once. They aren't kept beside the sets, as they would
+    take more room than the texts.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (lower, segments), sent = size_classes(percent), set()
+        for batch in batches:
+            for _, sets in _block_sets(batch.column("text"), n):
+                new = {_set_id(s, n): s for s in sets if len(s)}
+                new = {k: s for k, s in new.items() if k not in sent}
+                sent.update(new)
+                keys = [segment_keys(s, percent, lower, segments) for s in new.values()]
+                ids = np.repeat(np.fromiter(new, np.int64, len(new)), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))], ["set_id", "key"])
+
+    return docs.select("text").mapInArrow(convert, "set_id long, key long")
+
+
 def _family_blocks(members: DataFrame, percent: int) -> DataFrame:
     """Tasks for the tree joins: each member with the pairs of blocks it takes part in.
 
-    A family's members are ordered by set size, so a block meets only the blocks whose
-    sizes are near enough.
+    Blocks follow the set sizes, so a block meets only those whose sizes are near enough. They
+    are cut by the numbers of members of each size; within a size a hash deals them out, so
+    no task puts a family in order.
     """
-    by_size = Window.partitionBy("family").orderBy("n_shingles", "set_id")
-    placed = members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_DOCS))
-    ranges = placed.groupBy("family", F.col("block").alias("other")).agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    sizes = members.groupBy("family", "n_shingles").agg(F.count("*").alias("n"))
+    smaller = F.sum("n").over(Window.partitionBy("family").orderBy("n_shingles")) - F.col("n")
+    sizes = written(sizes.withColumn("smaller", smaller))
+    block = F.floor((F.col("smaller") + F.pmod(F.xxhash64("set_id"), "n")) / BLOCK_DOCS)
+    placed = members.join(sizes, ["family", "n_shingles"]).withColumn("block", block).drop("n", "smaller")
+
+    own_blocks = F.sequence(F.floor(F.col("smaller") / BLOCK_DOCS), F.floor((F.col("smaller") + F.col("n") - 1) / BLOCK_DOCS))
+    ranges = sizes.select("family", "n_shingles", F.explode(own_blocks).alias("other")).groupBy("family", "other").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     bounds = ranges.select("family", F.col("other").alias("block"), F.col("low").alias("own_low"), F.col("high").alias("own_high"))
     near = (F.col("own_high") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("own_low") * percent)
     pairs = bounds.join(ranges, "family").where(near)
     return placed.join(pairs.select("family", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")), ["family", "block"])
 
 
+def _join_blocks(key: tuple, members: list[tuple], percent: int, linked: Callable[[tuple, tuple], bool]) -> pa.Table:
+    """Links between two blocks, or within one: ``members`` are ``(size, lowest shingle,
+    set_id, block, bitmap, ...)``, and ``linked`` decides on two of them."""
+    members = sorted(members, key=lambda m: m[:3])
+    left, right = ([m for m in members if (m[3] == key[1].as_py()) == side] for side in (True, False))
+    trees = [SignatureTree(np.stack([m[4] for m in side]), np.array([m[0] for m in side], np.int64)) if side else None for side in (left, right)]
+    within, ordered = key[1].as_py() == key[2].as_py(), left + right
+    pairs = linked_pairs(*trees, percent, lambda x, y: linked(ordered[x], ordered[y])) if left and (within or right) else []
+    return pa.table({"a": pa.array([ordered[x][2] for x, _ in pairs], pa.int64()), "b": pa.array([ordered[y][2] for _, y in pairs], pa.int64())})
+
+
 def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set ids, enough to connect each component."""
     # One document sends its text for each set.
     sender = "row_key" if "row_key" in sets.columns else "doc_id"
-    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(sender).alias("sender"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    met = classes.select("set_id", F.explode("keys").alias("key"))
     smallest = F.min("set_id").over(Window.partitionBy("key"))
-    families = components(met.select(F.col("set_id").alias("a"), smallest.alias("b")))
-    members = families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(classes.drop("keys"), "set_id")
-    tasks = written(_family_blocks(members, percent))
+    families = components(set_keys(docs, n, percent).select(F.col("set_id").alias("a"), smallest.alias("b")))
+    classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(sender).alias("sender"), *[F.first(c).alias(c) for c in ("n_shingles", "lowest", "bits")])
+    members = written(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(classes, "set_id"))
+
+    def possible(key: tuple, table: pa.Table) -> pa.Table:
+        rows = zip(*(table.column(c).to_pylist() for c in ("n_shingles", "lowest", "set_id", "block", "bits")))
+        return _join_blocks(key, [(*row[:4], np.frombuffer(row[4], np.uint64)) for row in rows], percent, lambda x, y: True)
+
+    signed = _family_blocks(members, percent).select("family", "first", "second", "n_shingles", "lowest", "set_id", "block", "bits")
+    closer = components(signed.groupBy("family", "first", "second").applyInArrow(possible, "a long, b long"))
+    left = closer.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(members.select("set_id", "sender", "n_shingles"), "set_id")
+    tasks = written(_family_blocks(left, percent))
 
     # A repeated doc_id is settled by the set's size and id.
     # Written, so that the join with the texts is planned by the list's true size.
     wanted = written(tasks.select("sender", "set_id").distinct())
     texts = docs.select((F.col("doc_id").cast("long") if sender == "doc_id" else F.col(sender)).alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("sender"))).select("set_id", "text")
 
+    def overlap(x: tuple, y: tuple) -> bool:
+        common = len(np.intersect1d(x[5], y[5], assume_unique=True))
+        return common * 100 >= percent * (x[0] + y[0] - common)
+
     # Texts travel rather than shingles: they compress, hashes don't.
-    def join_blocks(key: tuple, table: pa.Table) -> pa.Table:
-        rows: dict[int, tuple[int, np.ndarray]] = {}
-        for part in blocks(table.column("text").cast(pa.large_string()).combine_chunks()):
-            words = part.words()
-            hashes = words.hashes(LOWER[part.data])
-            members = zip(*(table.column(c).combine_chunks()[part.rows].to_pylist() for c in ("set_id", "block", "n_shingles")))
-            for (set_id, block, size), start, end in zip(members, words.first[:-1], words.first[1:]):
-                found = shingle_set(hashes[start:end], n)
-                if len(found) == size and int(mix(np.add.reduce(mix(found ^ np.uint64(n)), keepdims=True))[0].view(np.int64)) == set_id:
-                    rows[set_id] = (block, found)
-        order = sorted(rows, key=lambda x: (len(rows[x][1]), int(rows[x][1][0])))
-        left = [x for x in order if rows[x][0] == key[1].as_py()]
-        right = [x for x in order if rows[x][0] != key[1].as_py()]
-        within = key[1].as_py() == key[2].as_py()
-        pairs = linked_pairs([rows[x][1] for x in left], None if within else [rows[x][1] for x in right], percent) if left and (within or right) else []
-        ids = left + right
-        return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
-
-    return tasks.drop("sender").join(texts, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "text").groupBy("family", "first", "second").applyInArrow(join_blocks, "a long, b long")
+    def exact(key: tuple, table: pa.Table) -> pa.Table:
+        members = {}
+        for rows, found in _block_sets(table.column("text").cast(pa.large_string()).combine_chunks(), n):
+            known = zip(*(table.column(c).combine_chunks()[rows].to_pylist() for c in ("set_id", "block", "n_shingles")))
+            for (set_id, block, size), s in zip(known, found):
+                if len(s) == size and _set_id(s, n) == set_id:
+                    members[set_id] = size, int(s[0]), set_id, block, signature(s), s
+        return _join_blocks(key, list(members.values()), percent, overlap)
+
+    return tasks.drop("sender").join(texts, "set_id").select("family", "first", "second", "set_id", "block", "n_shingles", "text").groupBy("family", "first", "second").applyInArrow(exact, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -267,7 +317,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     The leader is the row with the smallest ``doc_id``, then the smallest ``row_key`` if
     the documents have one; rows without an id come last.
     """
-    sets = written(shingle_sets(docs, n, percent))
+    sets = written(shingle_sets(docs, n))
     place = F.struct(F.isnull("doc_id").alias("missing"), *(c for c in ("doc_id", "row_key") if c in sets.columns))
     linked = components(set_links(docs, sets, n, percent))
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(place).alias("class_leader"))
@@ -275,7 +325,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     smallest = joined.groupBy("component").agg(F.min("class_leader").alias("component_leader"))
     merged = joined.join(smallest, "component").select("set_id", "component_leader")
     known = classes.join(merged, "set_id", "left").select("set_id", F.coalesce("component_leader", "class_leader").alias("leader"))
-    columns = [*(c for c in sets.columns if c != "keys"), "leader"]
+    columns = [*(c for c in sets.columns if c not in ("lowest", "bits")), "leader"]
     empty = sets.where("set_id IS NULL").withColumn("leader", place).select(columns)
     return sets.where("set_id IS NOT NULL").join(known, "set_id", "left").select(columns).union(empty)
 
