@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
-from wellspring.llm.decontamination import Pattern, find_leaks
+from wellspring.llm.decontamination import Pattern, find_leaks, normalise
 from wellspring.llm.language_id import identify_languages, learn_languages
 from wellspring.llm.lm_scoring import fit_models, score_documents
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.toxicity import Chain, Field, learn_toxicity, tag_toxicity
-from wellspring.llm.warc import read_pages, write_pages
+from wellspring.llm.warc import _file_system, read_pages, write_pages
 from wellspring.session import work_dir
 
 
@@ -49,10 +49,34 @@ def test_leaks(spark):
     assert leaks == {1: [0], 2: [], 3: [], 4: [], 5: [1, 2]}
 
 
+def test_leaks_match_a_search_by_edit_distance(spark):
+    rng = random.Random(8)
+    items = [(k, "".join(rng.choices("abcd ", k=size)).strip()) for k, size in enumerate([1, 2, 5, 15, 39, 40, 55, 80, 80])]
+    items += [(None, "short answer 42"), (20, " ?! ")]
+    texts = [None, "", "its short answer, 42!", "short answer 421", "ashort answer 42"]
+    for _ in range(60):
+        leaked = list(normalise(rng.choice(items)[1]))
+        for _ in range(rng.randint(0, 5)):
+            leaked.insert(rng.randint(0, len(leaked)), rng.choice("abcd "))
+        texts.append("".join(rng.choices("abcd ", k=30)) + " " + "".join(leaked) + rng.choice([" ", "x"]) + "".join(rng.choices("abcd ", k=30)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {(x["item_id"], x["errors"]) for x in r["leaks"]} for r in find_leaks(docs, spark.createDataFrame(items + items[:3], "item_id long, text string")).collect()}
+    for doc_id, text in enumerate(texts):
+        expected = set()
+        for item_id, item in items:
+            item, plain = normalise(item), normalise(text)
+            if 0 < len(item) < 40 and f" {item} " in f" {plain} ":
+                expected.add((item_id, 0))
+            elif len(item) >= 40 and (errors := edit_distance(item, plain)[0]) <= int(len(item) * 0.06):
+                expected.add((item_id, errors))
+        assert found[doc_id] == expected, text
+    assert find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
+
+
 def test_languages(spark):
     rows = [(t, lang) for lang, letters in (("aa", "abcdef"), ("zz", "uvwxyz")) for t in sentences(letters, 20, 4)]
     model = learn_languages(spark.createDataFrame([*rows, (None, "aa"), ("abc", None)], "text string, lang string"))
-    tests = [("bad cafe", "aa"), ("ZUWXY vuz", "zz"), ("12 !", "und"), ("", "und"), (None, "und")]
+    tests = [("bad cafe", "aa"), ("ZUWXY vuz", "zz"), ("12 !", "und"), ("", "und"), (None, "und"), ("A.", "aa")]
     found = identify_languages(spark.createDataFrame(tests, "text string, lang string"), model).collect()
     assert all(r["lang_pred"] == r["lang"] and 0 <= r["lang_score"] <= 1 for r in found)
 
@@ -130,6 +154,12 @@ def test_archives_round_trip(spark):
     assert all(bytes(found[i]["payload"]).decode() == (html or "") for i, _, html in rows if i not in (1,))
 
 
+def test_archives_take_the_names_that_spark_gives_to_s3():
+    for scheme in ("s3", "s3a", "s3n"):
+        system, path = _file_system(f"{scheme}://bucket/archives/a.warc.zst?region=us-east-1")
+        assert (system.type_name, path) == ("s3", "bucket/archives/a.warc.zst")
+
+
 def test_missing_columns_are_errors(spark):
     with pytest.raises(Exception, match="text"):
         find_leaks(spark.range(1), spark.createDataFrame([(1, "x" * 50)], "item_id long, text string")).collect()

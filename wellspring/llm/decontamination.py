@@ -22,8 +22,8 @@ from wellspring.llm.frames import append_columns
 
 #: Errors allowed per character of an item.
 ERROR_RATE = 0.06
-#: Items with fewer normalised characters than this say too little to tell a leak.
-MIN_CHARS = 40
+#: Items with fewer normalised characters than this must stand as whole words, unchanged.
+EDITED_CHARS = 40
 #: Normalised characters of items searched in one pass over the documents.
 PASS_CHARS = 4_000_000
 
@@ -81,8 +81,9 @@ class Pattern:
 class Matcher:
     """Finds the items of one pass in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate), Pattern(text), Pattern(text[::-1])) for item_id, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
+        budgets = [int(len(text) * error_rate) if len(text) >= EDITED_CHARS else 0 for _, text in items]
+        self.items = [(item_id, text, budget, Pattern(text), Pattern(text[::-1])) for (item_id, text), budget in zip(items, budgets)]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, budget, *_rest) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -94,15 +95,17 @@ class Matcher:
             self.automaton.make_automaton()
         self.empty = not places
 
-    def leaks(self, text: str) -> list[tuple[int, int, int, int]]:
+    def leaks(self, text: str) -> list[tuple[int | None, int, int, int]]:
         """``(item_id, errors, start, end)`` of the best passage for each leaked item,
         with offsets in the normalised text."""
         if self.empty or not text:
             return []
         starts: dict[int, set[int]] = {}
         for end, (length, places) in self.automaton.iter(text):
+            whole = text[end + 1 : end + 2] in ("", " ") and text[max(0, end - length) : end + 1 - length] in ("", " ")
             for k, offset in places:
-                starts.setdefault(k, set()).add(end + 1 - length - offset)
+                if whole or len(self.items[k][1]) >= EDITED_CHARS:
+                    starts.setdefault(k, set()).add(end + 1 - length - offset)
         found = []
         for k, begins in starts.items():
             item_id, item, budget, forward, backward = self.items[k]
@@ -115,7 +118,7 @@ class Matcher:
                     best = (errors, low + end - length, low + end)
             if best[0] <= budget:
                 found.append((item_id, *best))
-        return sorted(found)
+        return sorted(found, key=lambda leak: (leak[0] is None, leak))
 
 
 def _windows(begins: list[int], budget: int) -> Iterator[tuple[int, int]]:
@@ -129,12 +132,12 @@ def _windows(begins: list[int], budget: int) -> Iterator[tuple[int, int]]:
     yield low, high
 
 
-def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The items in groups of bounded size, read partition by partition."""
     group, size = [], 0
-    for row in benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
+    for row in benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         item = normalise(row.text)
-        if len(item) >= MIN_CHARS:
+        if item:
             group.append((row.item_id, item))
             size += len(item)
         if size >= PASS_CHARS:
@@ -153,8 +156,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
 
     Each leak has the item's id, its edit distance, and the passage's offsets in the
     normalised text. Case, punctuation and spacing don't count. Items with fewer than
-    ``MIN_CHARS`` normalised characters, a null text or a null id are not searched for. A
-    null or empty document has an empty list. A benchmark of any size is searched in
+    ``EDITED_CHARS`` normalised characters are found only as whole words without errors, and
+    those without a letter or digit never. An item without an id is reported with a null id;
+    repeated items count once, repeated documents each for itself. A null or empty document
+    has an empty list, and so has every document if there are no items. A benchmark of any size is searched in
     groups of ``PASS_CHARS`` characters, one pass over the documents for each.
     """
     context = docs.sparkSession.sparkContext

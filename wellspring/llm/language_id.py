@@ -30,8 +30,6 @@ RELATIVE = 0.1
 SLOTS = 1 << 19
 PROBES = 3
 UNDETERMINED = "und"
-#: A text is in none of the languages when each has less than this share of its n-grams.
-LEAST_COVERAGE = 0.1
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
@@ -130,12 +128,14 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
     return LanguageFilter.build(languages, [profile.gram[profile.lang == x].to_numpy(np.uint32) for x in languages])
 
 
-def identify_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
+def identify_languages(docs: DataFrame, learned: LanguageFilter, least_coverage: float = 0.0) -> DataFrame:
     """The documents with ``lang_pred`` and ``lang_score`` (0 to 1).
 
     The score is the winning language's part of all languages' coverage. A text that is
-    null or has no letter is ``und`` with score 0, and so is one in none of the learned
-    languages. Columns of those two names are replaced; other columns pass unchanged.
+    null or has no letter is ``und`` with score 0, and so is one of which no learned language
+    has ``least_coverage`` of the n-grams, or if no language was learned. Each row is judged by
+    its own text, repeated or not. Columns of those two names are replaced; other columns pass
+    unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learned)
 
@@ -153,7 +153,7 @@ def identify_languages(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
                     share = known.coverage(*byte_grams(block.data, block.offsets))
                     best[block.rows] = share.argmax(1)
                     score[block.rows] = share.max(1) / np.maximum(share.sum(1), 1e-9)
-                    foreign = share.max(1) < LEAST_COVERAGE
+                    foreign = share.max(1) < least_coverage
                     best[block.rows][foreign], score[block.rows][foreign] = len(known.languages), 0
                 best[~lettered], score[~lettered] = len(known.languages), 0
             return [pa.array(names[best], pa.string()), pa.array(score)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -99,6 +100,11 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
+def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a path and the path in it; Spark names S3 by its own schemes."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Archive ``page_id, url, html`` under ``folder``; returns the files' paths.
 
@@ -110,8 +116,10 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     content = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    content = content.withColumn("content_key", F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha2("html", 256)))
-    copies = content.where("content_key IS NOT NULL").groupBy("content_key").agg(F.max("page_id").alias("archived"), F.count("*").alias("n")).where("n > 1")
+    # Short pages have keys of their own, so that they spread over all tasks of the join.
+    own_key = F.concat_ws("-", F.lit("page"), "page_id")
+    content = content.withColumn("content_key", F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha2("html", 256)).otherwise(own_key))
+    copies = content.groupBy("content_key").agg(F.max("page_id").alias("archived"), F.count("*").alias("n")).where("n > 1")
     planned = content.join(copies, "content_key", "left").select("page_id", "url", "html", F.when(F.col("archived") != F.col("page_id"), F.col("archived")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +131,7 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
         rows = records()
         first = next(rows, None)
         if first is not None:
-            system, base = pyarrow.fs.FileSystem.from_uri(folder)
+            system, base = _file_system(folder)
             system.create_dir(base)
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             with system.open_output_stream(f"{base}/{name}") as stream:
@@ -150,7 +158,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path.as_py() for batch in batches for path in batch.column(0)):
-            system, name = pyarrow.fs.FileSystem.from_uri(path)
+            system, name = _file_system(path)
             with system.open_input_stream(name) as stream:
                 rows, size = [], 0
                 for fields, block in read_archive(stream):
