@@ -19,6 +19,9 @@ from wellspring.llm.language_id import UNDETERMINED, identify_languages, learn_l
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import drop_near_duplicates
 
+#: A document is in a foreign language when no learned one has this share of its n-grams.
+LEAST_COVERAGE = 0.1
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a determinable language; fill in a missing ``lang``.
@@ -28,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     learned = learn_languages(docs)
     if not learned.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, learned).where(F.col("lang_pred") != UNDETERMINED)
+    found = identify_languages(docs, learned, LEAST_COVERAGE).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
