@@ -13,7 +13,7 @@ from wellspring.llm import near_duplicates, repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import chunk_lines, remove_repeated_chunks
-from wellspring.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, segment_keys, size_classes
+from wellspring.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicate_groups, segment_keys, signature, size_classes
 from wellspring.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -82,6 +82,18 @@ def test_linked_sets_share_a_key(percent, size, more):
         assert len(np.intersect1d(*keys))
 
 
+def test_bitmaps_never_rule_out_a_link():
+    rng = np.random.default_rng(5)
+    for size in (1, 9, 600, 5000):
+        a = np.sort(rng.integers(0, 2**64, size, dtype=np.uint64))
+        b = np.sort(np.append(a[: -(-size * 9 // 10)], rng.integers(0, 2**64, size // 20, dtype=np.uint64)))
+        common = len(np.intersect1d(a, b))
+        bits = signature(a), size, signature(b), len(b)
+        assert may_link(*bits, 80) and may_link(*bits, common * 100 // (size + len(b) - common))
+        other = np.sort(rng.integers(0, 2**64, size, dtype=np.uint64))
+        assert size < 9 or not may_link(signature(a), size, signature(other), size, 80)
+
+
 def test_rows_without_their_own_id_are_judged_by_text(spark):
     long = " ".join(f"w{i}" for i in range(60))
     different = [(1, "one text"), (1, "another, longer text"), (None, "a third"), (None, "a fourth text"), (7, long), (7, "shares an id")]

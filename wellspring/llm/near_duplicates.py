@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from wellspring.llm.frames import components, row_key, written
 from wellspring.llm.words import LOWER, blocks, grams, mix
 
+#: Width of the bitmaps in a tree.
 BITS = 2048
 FANOUT = 8
 BLOCK_DOCS = 1024
@@ -88,12 +89,29 @@ def segment_keys(shingles: np.ndarray, percent: int, lower: np.ndarray, segments
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The bitmap of a set: one bit for each shingle, which others may share."""
-    bits = np.zeros(BITS, bool)
-    bits[(mix(shingles) % np.uint64(BITS)).astype(np.int64)] = True
+    """The bitmap of a set: one bit for each shingle, which others may share.
+
+    Large sets have longer bitmaps, at least four bits a shingle.
+    """
+    width = max(BITS, 1 << (4 * len(shingles) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(mix(shingles) % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits).view(np.uint64)
 
 
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has at a smaller width."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+
+
+def may_link(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int, percent: int) -> bool:
+    """Whether two sets of these bitmaps and sizes can be similar enough."""
+    words = min(len(a), len(b))
+    a, b = folded(a, words), folded(b, words)
+    slack = min(size_a - int(np.bitwise_count(a).sum()), size_b - int(np.bitwise_count(b).sum()))
+    return (int(np.bitwise_count(a & b).sum()) + slack) * (100 + percent) >= percent * (size_a + size_b)
+
+
 class SignatureTree:
     """Documents with their shingle bitmaps, and the OR of each ``FANOUT`` of them above."""
 
@@ -249,7 +267,7 @@ def _join_blocks(key: tuple, members: list[tuple], percent: int, linked: Callabl
     set_id, block, bitmap, ...)``, and ``linked`` decides on two of them."""
     members = sorted(members, key=lambda m: m[:3])
     left, right = ([m for m in members if (m[3] == key[1].as_py()) == side] for side in (True, False))
-    trees = [SignatureTree(np.stack([m[4] for m in side]), np.array([m[0] for m in side], np.int64)) if side else None for side in (left, right)]
+    trees = [SignatureTree(np.stack([folded(m[4], BITS // 64) for m in side]), np.array([m[0] for m in side], np.int64)) if side else None for side in (left, right)]
     within, ordered = key[1].as_py() == key[2].as_py(), left + right
     pairs = linked_pairs(*trees, percent, lambda x, y: linked(ordered[x], ordered[y])) if left and (within or right) else []
     return pa.table({"a": pa.array([ordered[x][2] for x, _ in pairs], pa.int64()), "b": pa.array([ordered[y][2] for _, y in pairs], pa.int64())})
@@ -266,7 +284,7 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
 
     def possible(key: tuple, table: pa.Table) -> pa.Table:
         rows = zip(*(table.column(c).to_pylist() for c in ("n_shingles", "lowest", "set_id", "block", "bits")))
-        return _join_blocks(key, [(*row[:4], np.frombuffer(row[4], np.uint64)) for row in rows], percent, lambda x, y: True)
+        return _join_blocks(key, [(*row[:4], np.frombuffer(row[4], np.uint64)) for row in rows], percent, lambda x, y: may_link(x[4], x[0], y[4], y[0], percent))
 
     signed = _family_blocks(members, percent).select("family", "first", "second", "n_shingles", "lowest", "set_id", "block", "bits")
     closer = components(signed.groupBy("family", "first", "second").applyInArrow(possible, "a long, b long"))
