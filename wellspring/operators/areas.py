@@ -167,11 +167,13 @@ def estimate_safe_water(access: DataFrame, supply: DataFrame) -> DataFrame:
     known = F.concat(*[F.col(s).isNotNull().cast("int").cast("string") for s in shares]).alias("known")
     rows = pairs.join(basic, ["code", "year"], "left").select("code", "year", "reported", least, known)
 
-    # One row per share and combination, whatever the number of areas.
-    alike = broadcast_if_small(rows.groupBy("least", "known").agg(F.count("reported").alias("n"), F.coalesce(F.sum("reported"), F.lit(0)).alias("total")), materialize=True)
-    overall = alike.agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
+    # One row per share and combination, whatever the number of areas; so few that one window
+    # can hold them all.
+    alike = rows.groupBy("least", "known").agg(F.count("reported").alias("n"), F.coalesce(F.sum("reported"), F.lit(0)).alias("total"))
+    everything = Window.partitionBy()
+    alike = alike.withColumns({"all_n": F.sum("n").over(everything), "all_total": F.sum("total").over(everything)})
     own, one = F.coalesce("reported", F.lit(0)), F.col("reported").isNotNull().cast("int")
     others = F.coalesce(F.try_divide(F.col("all_total") - own, F.col("all_n") - one), F.lit(50.0))
     mean = (F.col("total") - own + others) / (F.col("n") - one + 1)
-    joined = rows.join(alike.join(F.broadcast(overall)), ["least", "known"])
+    joined = rows.join(broadcast_if_small(alike, materialize=True), ["least", "known"])
     return joined.select("code", "year", "reported", F.greatest(F.lit(0.0), F.least(F.lit(100.0), mean)).alias("estimate"))
