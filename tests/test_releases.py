@@ -8,7 +8,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.line_rules import classify
+from wellspring.operators import quality
 from wellspring.plans import deliveries as D
+from wellspring.plans import indicators
 from wellspring.schemas import ACCESS_MEASURES, LINES_SCHEMA, SUPPLY_MEASURES
 
 UTC = dt.timezone.utc
@@ -108,3 +110,11 @@ def test_release_changes_match_plain_python(spark, name):
             expected += [(*key, m, b, a) for m, b, a in zip(measures, before, values) if a != b]
     assert expected
     assert_same_rows(D.release_changes_job(spark, data_dir(name)), [(*r[:3], *(None if x is None else float(x) for x in r[3:])) for r in expected])
+
+
+def test_later_jobs_find_the_verdict_on_the_access_table(spark):
+    report = indicators.validate_access_table(spark, data_dir("odd"))
+    stored = spark.table("wellspring.access_table_checks")
+    assert_same_rows(stored, report.collect())
+    with pytest.raises(quality.TableRejected, match="repeated_key"):
+        quality.require_valid(stored)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wellspring.operators import aggregates as agg
 from wellspring.operators import areas, change, groups, peers, quality, ranking, selection, series
+from wellspring.plans.deliveries import ensure_database, publish
 from wellspring.schemas import ACCESS_MEASURES, ACCESS_SHARES, SUPPLY_MEASURES
-from wellspring.session import checkpoint_root
 from wellspring.sources.tables import access_levels, supply_levels
 
 log = logging.getLogger(__name__)
@@ -342,13 +342,13 @@ def unmatched_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_access_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule-by-rule violation counts of the access table, and whether each passed.
 
-    The report is returned either way; when a rule fails the table is marked
-    rejected in the log.  Use :func:`wellspring.operators.quality.require_valid`
-    to stop a run instead.
+    The report is returned either way, and published as ``wellspring.access_table_checks``:
+    a later job passes that table to :func:`wellspring.operators.quality.require_valid`, which
+    stops it if the access table was rejected.
     """
-    checkpoint_root(spark)
-    # Computed once: the gate and the caller both read the checkpointed rows.
-    report = quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES).checkpoint(eager=True)
+    db = ensure_database(spark)
+    checks = quality.validate_access_table(access_levels(spark, tables_dir), ACCESS_SHARES)
+    report = publish(checks.coalesce(1).write, spark, f"`{db}`.access_table_checks")
     try:
         quality.require_valid(report)
     except quality.TableRejected as rejected:
