@@ -1,16 +1,19 @@
 """Language, toxicity, model scores, leaks, mixing and archives on small rows."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from wellspring.llm import lm_scoring
 from wellspring.llm.decontamination import Pattern, find_leaks, normalise
 from wellspring.llm.language_id import identify_languages, learn_languages
-from wellspring.llm.lm_scoring import fit_models, score_documents
+from wellspring.llm.lm_scoring import PRIOR, score_documents
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.toxicity import Chain, Field, learn_toxicity, tag_toxicity
 from wellspring.llm.warc import _file_system, read_pages, write_pages
@@ -126,12 +129,39 @@ def test_words_of_toxic_documents_only_are_evidence(spark):
     assert [r["toxic_words"] for r in found] == [[30]] * 16
 
 
-def test_loss_difference_prefers_the_target(spark):
-    frame = lambda rows: spark.createDataFrame([(t,) for t in rows], "text string")
-    target, rest = (["red green blue " * 9] * 5, ["one two three four " * 9] * 50)
-    models = fit_models(frame(target), frame(rest + target))
-    scores = [r["loss_difference"] for r in score_documents(frame(["red green blue", "one two three", "", None]), models).collect()]
-    assert scores[0] < scores[1] and scores[2:] == [None, None]
+def plain_losses(text: str, corpus: list[str], vocabulary: set[str]) -> float:
+    """Mean loss of a text's words by a model that is counted word by word."""
+    split = [t.lower().split() for t in corpus]
+    single, pairs = Counter(w for t in split for w in t), Counter(p for t in split for p in itertools.pairwise(t))
+    alone = lambda w: (single[w] + 1) / (single.total() + len(vocabulary) + 1)
+    words = text.lower().split()
+    chances = [alone(words[0])] + [(pairs[a, b] + PRIOR * alone(b)) / (single[a] + PRIOR) for a, b in itertools.pairwise(words)]
+    return -sum(map(math.log, chances)) / len(words)
+
+
+@pytest.mark.parametrize("task_entries", [4_000_000, 50])
+def test_losses_match_a_plain_model(spark, monkeypatch, task_entries):
+    monkeypatch.setattr(lm_scoring, "TASK_ENTRIES", task_entries)
+    rng = random.Random(7)
+    some = lambda n: [" ".join(rng.choices("red Red green blue one two three é x1 x2".split(), k=rng.randint(1, 30))) for _ in range(n)]
+    target, docs, other = some(20), [*some(40), "once seen pair"], [*some(10), "never met words"]
+    docs += docs[:3]
+    frame = lambda texts: spark.createDataFrame([(k % 50, t, k, "x", "y") for k, t in enumerate([*texts, "", " \n", None])], "doc_id long, text string, place long, row_key string, N_Words string")
+    vocabulary = {w for t in target + docs for w in t.lower().split()}
+    for asked, background in ((docs, None), (other, frame(docs))):
+        found = score_documents(frame(asked), frame(target), background).orderBy("place").collect()
+        assert [r["n_words"] for r in found] == [*(len(t.split()) for t in asked), 0, 0, 0]
+        assert [r["loss_difference"] for r in found[-3:]] == [None] * 3 and found[0]["row_key"] == "x"
+        for text, r in zip(asked, found):
+            expected = plain_losses(text, target, vocabulary), plain_losses(text, docs, vocabulary)
+            assert np.allclose([r["target_loss"], r["background_loss"], r["loss_difference"]], [*expected, expected[0] - expected[1]])
+
+
+def test_losses_without_corpora(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert score_documents(empty, empty).count() == 0
+    found = score_documents(spark.createDataFrame([(1, "a b")], empty.schema), empty, empty).first()
+    assert found["target_loss"] == found["background_loss"] and found["n_words"] == 2
 
 
 def test_mixture(spark):

@@ -38,6 +38,14 @@ def row_key() -> Column:
     return F.unhex(F.sha2(F.concat_ws("\n", doc_id, F.coalesce("text", F.lit(""))), 256))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added while the DataFrame has a column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)``: rows ``(node, component)``.
 

@@ -5,173 +5,161 @@ vocabulary, order and smoothing. A document's score is the mean over its words o
 target model's loss minus the background model's: the lower, the more it reads like the
 target.
 
-All words and word pairs of both corpora are counted. The models keep those that reach
-a fixed share of a corpus, so their size has a bound whatever the corpus's size; rarer
-words are one ``unknown`` word, and the mass of rarer pairs goes to single words.
+The models hold every word and every word pair of both corpora, so they grow with the
+data and are never in one place. Texts are packed into blocks. Each block sends its
+distinct words and pairs, with their numbers, to the tasks that count them, one for each
+range of their hashes, and gets back the numbers in both corpora. The same rows thus
+count the corpora and ask for what a block's losses need.
+
+Words and pairs are told apart by 63-bit hashes. Should two of them share one, a few
+documents' losses change slightly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
 
-from wellspring.llm.frames import append_columns, written
-from wellspring.llm.words import LOWER, Block, Tally, blocks
-
-#: A word of the vocabulary makes up at least this share of a corpus.
-WORD_SHARE = 1e-5
-#: A word pair of the models makes up at least this share of a corpus.
-PAIR_SHARE = 1e-6
-DISCOUNT = 0.5
-
-
-def _tally(values_of: Callable[[Block], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+from wellspring.llm.frames import free_name, row_key, written
+from wellspring.llm.words import LOWER, blocks, mix
+
+#: Words that the single-word model adds, spread by its chances, to what follows a word.
+PRIOR = 2.0
+#: Words and pairs that a counting task takes, about.
+TASK_ENTRIES = 4_000_000
+LOSSES = ["target_loss", "background_loss", "loss_difference"]
+
+_KEY_BYTES = 32
+_BLOCKS = "row_keys binary, first binary, vocabulary binary, codes binary, n_words long"
+_ENTRIES = "block long, in_target boolean, in_background boolean, shard long, entries binary, numbers binary"
+_COUNTS = "block long, shard long, target binary, background binary, vocabulary long"
+
+
+def _rows(schema: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "double": pa.float64()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table({name: pa.array([row[k] for row in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)})
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as word hashes: the distinct ones, and each word's place in them."""
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            words = block.words()
+            vocabulary, codes = np.unique(words.hashes(LOWER[block.data]), return_inverse=True)
+            keys = b"".join(batch.column("row_key")[block.rows].to_pylist())
+            row = (keys, words.first.astype(np.int64).tobytes(), vocabulary.tobytes(), codes.astype(np.uint32).tobytes(), len(codes))
+            yield from _rows(_BLOCKS, [row]).to_batches()
+
+
+def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, ...]:
+    """A block's sorted distinct words and pairs, their numbers, and for each word its own
+    place in them, that of its pair with the word before, and whether it opens a text."""
+    starts = np.frombuffer(first, np.int64)
+    words = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(codes, np.uint32)]
+    opens = np.zeros(len(words), bool)
+    opens[starts[:-1][starts[:-1] < starts[1:]]] = True
+    inner = np.flatnonzero(~opens)
+    # The lowest bit tells pairs from words.
+    pairs = mix(mix(words[inner - 1]) + words[inner]) | np.uint64(1)
+    entries, at, numbers = np.unique(np.concatenate([words & ~np.uint64(1), pairs]), return_inverse=True, return_counts=True)
+    pair_at = np.zeros(len(words), np.int64)
+    pair_at[inner] = at[len(words) :]
+    return entries, numbers, at[: len(words)], pair_at, opens
+
+
+def _send(packed: DataFrame, shards: int) -> DataFrame:
+    """Each block's entries, cut where the ranges of the counting tasks end."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
-                if full := tally.add(values_of(block)):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in full], ["value", "n"])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in tally.take()], ["value", "n"])
-
-    return count
-
-
-def _word_hashes(block: Block) -> np.ndarray:
-    return block.words().hashes(LOWER[block.data])
-
-
-def _counts(target: DataFrame, background: DataFrame, values_of: Callable[[Block], np.ndarray]) -> DataFrame:
-    """Per value its numbers in the two corpora: ``value, target, background``."""
-    sides = [df.select("text").mapInArrow(_tally(values_of), "value long, n long").withColumn("is_target", F.lit(k)) for k, df in ((True, target), (False, background))]
-    number = [F.sum(F.when(F.col("is_target") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((True, "target"), (False, "background"))]
-    return sides[0].union(sides[1]).groupBy("value").agg(*number)
-
-
-@dataclass
-class Vocabulary:
-    """Sorted word hashes; a word's id is its place plus one, and 0 is the unknown word."""
-
-    hashes: np.ndarray
-
-    def ids(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Word ids of a block, and where each text's words start."""
-        words = block.words()
-        hashes = words.hashes(LOWER[block.data]).view(np.int64)
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), words.first
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at + 1, 0), words.first
-
-    def pairs(self, ids: np.ndarray) -> np.ndarray:
-        return ids[:-1] * (len(self.hashes) + 1) + ids[1:]
-
-
-@dataclass
-class BigramModel:
-    """Interpolated bigram probabilities with absolute discounting.
-
-    ``pair[k]`` is the discounted probability of the k-th known pair, ``rest`` the mass
-    that a preceding word leaves to single words, whose probabilities are ``word``.
-    """
-
-    word: np.ndarray
-    pair: np.ndarray
-    rest: np.ndarray
-
-    @classmethod
-    def fit(cls, words: np.ndarray, keys: np.ndarray, pairs: np.ndarray) -> BigramModel:
-        size = len(words)
-        before = keys // size
-        follows = np.maximum(words, 1.0)
-        pair = np.maximum(pairs - DISCOUNT, 0) / np.maximum(follows[before], pairs)
-        rest = np.clip(1 - np.bincount(before, pair, size), 1e-6, 1)
-        return cls((words + 1.0) / (words.sum() + size), pair, rest)
-
-    def losses(self, ids: np.ndarray, first: np.ndarray, known: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Loss of each word in nats; a text's first word has no preceding one."""
-        chance = self.word[ids]
-        if len(ids) > 1:
-            chance[1:] *= self.rest[ids[:-1]]
-            chance[1:] += np.where(known, self.pair[at], 0) if len(self.pair) else 0
-        opening = first[:-1][first[:-1] < first[1:]]
-        chance[opening] = self.word[ids[opening]]
-        return -np.log(chance)
-
-
-@dataclass
-class MatchedModels:
-    vocabulary: Vocabulary
-    keys: np.ndarray
-    target: BigramModel
-    background: BigramModel
-
-    def score(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: words, mean target loss and mean background loss."""
-        ids, first = self.vocabulary.ids(block)
-        pairs = self.vocabulary.pairs(ids)
-        at = np.minimum(np.searchsorted(self.keys, pairs), max(0, len(self.keys) - 1))
-        known = self.keys[at] == pairs if len(self.keys) else np.zeros(len(pairs), bool)
-        sizes = np.diff(first)
-        means = []
-        for model in (self.target, self.background):
-            total = np.concatenate([[0], np.cumsum(model.losses(ids, first, known, at))])
-            means.append((total[first[1:]] - total[first[:-1]]) / np.maximum(sizes, 1))
-        return sizes, *means
-
-
-def _common(counts: DataFrame, totals: tuple[int, int], share: float) -> DataFrame:
-    return counts.where((F.col("target") >= share * totals[0]) & (F.col("target") > 0) | (F.col("background") >= share * totals[1]) & (F.col("background") > 0))
-
-
-def fit_models(target: DataFrame, background: DataFrame) -> MatchedModels:
-    """Count both corpora (their ``text`` columns) and fit the two models."""
-    words = written(_counts(target, background, _word_hashes))
-    sums = words.agg(F.sum("target"), F.sum("background")).first()
-    totals = (sums[0] or 0, sums[1] or 0)
-    kept = _common(words, totals, WORD_SHARE).toPandas().sort_values("value")
-    vocabulary = Vocabulary(kept.value.to_numpy(np.int64))
-    shared = background.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pairs(block: Block) -> np.ndarray:
-        ids, first = shared.value.ids(block)
-        inside = np.ones(max(0, len(ids) - 1), bool)
-        inside[first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(ids))] - 1] = False
-        return shared.value.pairs(ids)[inside]
-
-    frequent = _common(_counts(target, background, pairs), totals, PAIR_SHARE).toPandas().sort_values("value")
-    keys = frequent.value.to_numpy(np.int64)
-    fitted = []
-    for side, total in zip(("target", "background"), totals):
-        known = kept[side].to_numpy(np.float64)
-        fitted.append(BigramModel.fit(np.concatenate([[total - known.sum()], known]), keys, frequent[side].to_numpy(np.float64)))
-    return MatchedModels(vocabulary, keys, *fitted)
-
-
-def score_documents(docs: DataFrame, models: MatchedModels) -> DataFrame:
+            for row in range(len(batch)):
+                value = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+                entries, numbers, *_ = _entries(value["first"], value["vocabulary"], value["codes"])
+                shard = ((entries >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(shard)]
+                numbers = numbers.astype(np.uint32)
+                asks = value["block"] if value["asks"] else None
+                rows = [(asks, value["in_target"], value["in_background"], int(shard[a]), entries[a:b].tobytes(), numbers[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+                yield from _rows(_ENTRIES, rows).to_batches()
+
+    return packed.select("block", "asks", "in_target", "in_background", "first", "vocabulary", "codes").mapInArrow(convert, _ENTRIES)
+
+
+def _count(sent: pa.Table) -> pa.Table:
+    """Numbers in both corpora of what each asking block sent, in its order; and one row
+    with the number of different words in either corpus."""
+    lists = [np.frombuffer(x.as_py(), np.uint64) for x in sent.column("entries")]
+    ends = np.cumsum([0, *map(len, lists)]).tolist()
+    entries, at = np.unique(np.concatenate(lists), return_inverse=True)
+    numbers = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in sent.column("numbers")])
+    totals = []
+    for side in ("in_target", "in_background"):
+        counted = np.repeat(sent.column(side).to_numpy(), np.diff(ends))
+        totals.append(np.bincount(at, numbers * counted, len(entries)).astype(np.int64))
+    shard = sent.column("shard")[0].as_py()
+    words = (entries & np.uint64(1) == 0) & (totals[0] + totals[1] > 0)
+    rows = [(None, shard, None, None, int(words.sum()))]
+    for block, a, b in zip(sent.column("block").to_pylist(), ends, ends[1:]):
+        if block is not None:
+            rows.append((block, shard, *(total[at[a:b]].tobytes() for total in totals), None))
+    return _rows(_COUNTS, rows)
+
+
+def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
     """The documents with ``n_words, target_loss, background_loss, loss_difference``.
 
-    Losses are nats per word. A null text or one without words has 0 words and null
-    losses. Columns of those names are replaced; other columns pass unchanged.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def prepare():
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            parts = [shared.value.score(block) for block in blocks(batch.column("text"))]
-            sizes, target, background = (np.concatenate(x) if parts else np.zeros(0) for x in (zip(*parts) if parts else ((), (), ())))
-            none = sizes == 0
-            return [pa.array(sizes.astype(np.int64)), *(pa.array(x, mask=none) for x in (target, background, target - background))]
+    ``target`` and ``background`` need a ``text`` column; without ``background``, the
+    documents themselves are the background corpus. Losses are nats per word, words are
+    compared without regard to the case of A-Z, and a word's chance depends on the one
+    before it in the same text. Words of neither corpus count as one more, unseen word.
 
-        return compute
-
-    fields = StructType().add("n_words", LongType())
-    for name in ("target_loss", "background_loss", "loss_difference"):
-        fields = fields.add(name, DoubleType())
-    return append_columns(docs, fields, prepare)
+    A null text or one without words has 0 words and null losses. Repeated rows all count
+    and have the same score. Empty corpora make every word as likely as any other, and no
+    documents give no rows. Columns with the names of the new ones are replaced; all others
+    pass unchanged.
+    """
+    key = free_name(docs, "row_key")
+    read = lambda df: df.select(F.lit(b"").alias("row_key"), "text")
+    corpora = [(docs.select(row_key().alias("row_key"), "text"), True, False, background is None), (read(target), False, True, False)]
+    corpora += [] if background is None else [(read(background), False, False, True)]
+    packed = None
+    for texts, *flags in corpora:
+        part = texts.mapInArrow(_pack, _BLOCKS).select("*", *(F.lit(flag).alias(name) for flag, name in zip(flags, ("asks", "in_target", "in_background"))))
+        packed = part if packed is None else packed.union(part)
+    # Written, because blocks must stay as they are while their counts are gathered.
+    packed = written(packed.withColumn("block", F.monotonically_increasing_id()))
+    size = lambda side: F.coalesce(F.sum(F.when(F.col(side), F.col("n_words"))), F.lit(0))
+    n_words, *sizes = packed.agg(F.coalesce(F.sum("n_words"), F.lit(0)), size("in_target"), size("in_background")).first()
+
+    shards = 1 + n_words // TASK_ENTRIES
+    counts = written(_send(packed, shards).groupBy("shard").applyInArrow(_count, _COUNTS))
+    n_vocabulary = 1 + (counts.agg(F.sum("vocabulary")).first()[0] or 0)
+
+    def losses(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = {name: block.column(name)[0].as_py() for name in ("row_keys", "first", "vocabulary", "codes")}
+        keys = row.pop("row_keys")
+        _, _, at, pair_at, opens = _entries(**row)
+        first = np.frombuffer(row["first"], np.int64)
+        answers, means = answers.sort_by("shard"), []
+        for side, size in zip(("target", "background"), sizes):
+            known = np.frombuffer(b"".join(answers.column(side).to_pylist()), np.int64)
+            alone = (known[at] + 1.0) / (size + n_vocabulary)
+            after = (known[pair_at] + PRIOR * alone) / (np.roll(known[at], 1) + PRIOR)
+            total = np.concatenate([[0], np.cumsum(-np.log(np.where(opens, alone, after)))])
+            means.append((total[first[1:]] - total[first[:-1]]) / np.maximum(np.diff(first), 1))
+        n = np.diff(first)
+        columns = [pa.array(x, mask=n == 0) for x in (*means, means[0] - means[1])]
+        ids = [keys[k : k + _KEY_BYTES] for k in range(0, len(keys), _KEY_BYTES)]
+        return pa.table([pa.array(ids, pa.binary()), pa.array(n), *columns], ["scored_key", "n_words", *LOSSES])
+
+    asking = packed.where("asks").select("block", "row_keys", "first", "vocabulary", "codes").groupBy("block")
+    answers = counts.where("block IS NOT NULL").select("block", "shard", "target", "background").groupBy("block")
+    scores = asking.cogroup(answers).applyInArrow(losses, "scored_key binary, n_words long, " + ", ".join(f"{x} double" for x in LOSSES))
+    added = ["n_words", *LOSSES]
+    own = docs.select(*(c for c in docs.columns if c.lower() not in added), row_key().alias(key))
+    return own.join(scores.dropDuplicates(["scored_key"]), F.col(key) == F.col("scored_key")).drop(key, "scored_key")

@@ -10,7 +10,7 @@ from wellspring.llm.decontamination import find_leaks
 from wellspring.llm.exact_duplicates import mark_exact_duplicates
 from wellspring.llm.language_id import identify_languages, learn_languages
 from wellspring.llm.line_chunks import remove_repeated_chunks
-from wellspring.llm.lm_scoring import fit_models, score_documents
+from wellspring.llm.lm_scoring import score_documents
 from wellspring.llm.mixing import mix_sources
 from wellspring.llm.near_duplicates import near_duplicate_groups
 from wellspring.llm.quality_rules import STATISTICS, judge_quality
@@ -54,8 +54,7 @@ def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 def conversational_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like the conversations rather than the corpus."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    models = fit_models(table(spark, folder, "conversations"), docs)
-    return score_documents(docs, models).drop("text")
+    return score_documents(docs, table(spark, folder, "conversations")).drop("text")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
