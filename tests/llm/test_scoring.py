@@ -139,9 +139,9 @@ def plain_losses(text: str, corpus: list[str], vocabulary: set[str]) -> float:
     return -sum(map(math.log, chances)) / len(words)
 
 
-@pytest.mark.parametrize("task_entries", [4_000_000, 50])
-def test_losses_match_a_plain_model(spark, monkeypatch, task_entries):
-    monkeypatch.setattr(lm_scoring, "TASK_ENTRIES", task_entries)
+@pytest.mark.parametrize("task_words", [1_000_000, 50])
+def test_losses_match_a_plain_model(spark, monkeypatch, task_words):
+    monkeypatch.setattr(lm_scoring, "TASK_WORDS", task_words)
     rng = random.Random(7)
     some = lambda n: [" ".join(rng.choices("red Red green blue one two three é x1 x2".split(), k=rng.randint(1, 30))) for _ in range(n)]
     target, docs, other = some(20), [*some(40), "once seen pair"], [*some(10), "never met words"]

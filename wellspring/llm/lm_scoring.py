@@ -29,8 +29,8 @@ from wellspring.llm.words import LOWER, blocks, mix
 
 #: Words that the single-word model adds, spread by its chances, to what follows a word.
 PRIOR = 2.0
-#: Words and pairs that a counting task takes, about.
-TASK_ENTRIES = 4_000_000
+#: A counting task takes the entries of about this many words of text.
+TASK_WORDS = 1_000_000
 LOSSES = ["target_loss", "background_loss", "loss_difference"]
 
 _KEY_BYTES = 32
@@ -45,6 +45,17 @@ def _rows(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.table({name: pa.array([row[k] for row in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)})
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on: Spark's compression
+    of shuffles and tables then removes the zeros of small numbers."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as word hashes: the distinct ones, and each word's place in them."""
     for batch in batches:
@@ -52,15 +63,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = block.words()
             vocabulary, codes = np.unique(words.hashes(LOWER[block.data]), return_inverse=True)
             keys = b"".join(batch.column("row_key")[block.rows].to_pylist())
-            row = (keys, words.first.astype(np.int64).tobytes(), vocabulary.tobytes(), codes.astype(np.uint32).tobytes(), len(codes))
+            row = (keys, _planes(words.first.astype(np.int64)), _planes(np.diff(vocabulary, prepend=np.uint64(0))), _planes(codes.astype(np.uint32)), len(codes))
             yield from _rows(_BLOCKS, [row]).to_batches()
 
 
 def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, ...]:
     """A block's sorted distinct words and pairs, their numbers, and for each word its own
     place in them, that of its pair with the word before, and whether it opens a text."""
-    starts = np.frombuffer(first, np.int64)
-    words = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(codes, np.uint32)]
+    starts = _values(first, np.int64)
+    words = np.cumsum(_values(vocabulary, np.uint64))[_values(codes, np.uint32)]
     opens = np.zeros(len(words), bool)
     opens[starts[:-1][starts[:-1] < starts[1:]]] = True
     inner = np.flatnonzero(~opens)
@@ -84,7 +95,7 @@ def _send(packed: DataFrame, shards: int) -> DataFrame:
                 cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(shard)]
                 numbers = numbers.astype(np.uint32)
                 asks = value["block"] if value["asks"] else None
-                rows = [(asks, value["in_target"], value["in_background"], int(shard[a]), entries[a:b].tobytes(), numbers[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+                rows = [(asks, value["in_target"], value["in_background"], int(shard[a]), _planes(np.diff(entries[a:b], prepend=np.uint64(0))), _planes(numbers[a:b])) for a, b in zip(cuts, cuts[1:])]
                 yield from _rows(_ENTRIES, rows).to_batches()
 
     return packed.select("block", "asks", "in_target", "in_background", "first", "vocabulary", "codes").mapInArrow(convert, _ENTRIES)
@@ -93,10 +104,10 @@ def _send(packed: DataFrame, shards: int) -> DataFrame:
 def _count(sent: pa.Table) -> pa.Table:
     """Numbers in both corpora of what each asking block sent, in its order; and one row
     with the number of different words in either corpus."""
-    lists = [np.frombuffer(x.as_py(), np.uint64) for x in sent.column("entries")]
+    lists = [np.cumsum(_values(x.as_py(), np.uint64)) for x in sent.column("entries")]
     ends = np.cumsum([0, *map(len, lists)]).tolist()
     entries, at = np.unique(np.concatenate(lists), return_inverse=True)
-    numbers = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in sent.column("numbers")])
+    numbers = np.concatenate([_values(x.as_py(), np.uint32) for x in sent.column("numbers")])
     totals = []
     for side in ("in_target", "in_background"):
         counted = np.repeat(sent.column(side).to_numpy(), np.diff(ends))
@@ -106,7 +117,7 @@ def _count(sent: pa.Table) -> pa.Table:
     rows = [(None, shard, None, None, int(words.sum()))]
     for block, a, b in zip(sent.column("block").to_pylist(), ends, ends[1:]):
         if block is not None:
-            rows.append((block, shard, *(total[at[a:b]].tobytes() for total in totals), None))
+            rows.append((block, shard, *(_planes(total[at[a:b]]) for total in totals), None))
     return _rows(_COUNTS, rows)
 
 
@@ -136,7 +147,7 @@ def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame |
     size = lambda side: F.coalesce(F.sum(F.when(F.col(side), F.col("n_words"))), F.lit(0))
     n_words, *sizes = packed.agg(F.coalesce(F.sum("n_words"), F.lit(0)), size("in_target"), size("in_background")).first()
 
-    shards = 1 + n_words // TASK_ENTRIES
+    shards = 1 + n_words // TASK_WORDS
     counts = written(_send(packed, shards).groupBy("shard").applyInArrow(_count, _COUNTS))
     n_vocabulary = 1 + (counts.agg(F.sum("vocabulary")).first()[0] or 0)
 
@@ -144,10 +155,10 @@ def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame |
         row = {name: block.column(name)[0].as_py() for name in ("row_keys", "first", "vocabulary", "codes")}
         keys = row.pop("row_keys")
         _, _, at, pair_at, opens = _entries(**row)
-        first = np.frombuffer(row["first"], np.int64)
+        first = _values(row["first"], np.int64)
         answers, means = answers.sort_by("shard"), []
         for side, size in zip(("target", "background"), sizes):
-            known = np.frombuffer(b"".join(answers.column(side).to_pylist()), np.int64)
+            known = np.concatenate([np.zeros(0, np.int64), *(_values(x.as_py(), np.int64) for x in answers.column(side))])
             alone = (known[at] + 1.0) / (size + n_vocabulary)
             after = (known[pair_at] + PRIOR * alone) / (np.roll(known[at], 1) + PRIOR)
             total = np.concatenate([[0], np.cumsum(-np.log(np.where(opens, alone, after)))])
