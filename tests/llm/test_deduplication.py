@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellspring.llm import near_duplicates, repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
-from wellspring.llm.line_chunks import chunk_lines, remove_repeated_chunks
+from wellspring.llm.line_chunks import remove_repeated_chunks, split_lines
 from wellspring.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicate_groups, segment_keys, signature, size_classes
 from wellspring.llm.repeated_passages import remove_repeated_passages
 
@@ -118,31 +118,23 @@ def test_repeated_passages(documents, monkeypatch, anchor_passages):
     assert Counter(map(tuple, found)) == expected
 
 
-def test_repeated_line_chunks(spark):
+def test_repeated_lines(spark):
     rng = random.Random(2)
-    shared = "\n".join(f"shared line {i}" for i in range(30))
-    own = lambda: "\n".join(f"line {rng.random()}" for _ in range(rng.randint(1, 9)))
-    texts = [f"{own()}\n{shared}\n{own()}" for _ in range(6)] + ["", None, "\n\n", own()]
-    assert all("".join(chunk_lines(t)) == (t or "") for t in texts)
-    found = {r["doc_id"]: r for r in remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert found[0]["text"] == texts[0] and found[7]["text"] is None and found[9]["text"] == texts[9]
-    for i in range(1, 6):
-        assert found[i]["n_removed_chunks"] > 0 and found[i]["text"].count("shared line") < 12
-        assert [x for x in texts[i].split("\n") if x.startswith("line")] == [x for x in found[i]["text"].split("\n") if x.startswith("line")]
-
-
-def test_short_runs_of_lines_are_found(spark):
-    rng = random.Random(4)
-    own = lambda: [f"line {rng.random()}" for _ in range(rng.randint(4, 9))]
-    runs = [[f"shared {i} {k}" for k in range(10)] for i in range(100)]
-    texts = ["\n".join(own() + run + own()) for run in runs] + ["\n".join(own() + run) for run in runs]
-    assert all(chunk.count("\n") in (1, 2, 3) for text in texts for chunk in chunk_lines(text))
-    found = [r["text"] for r in remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
-    assert found[:100] == texts[:100]
-    left = [text.count("shared") for text in found[100:]]
-    assert sum(left) < 400
-    # A run that ends a document loses its last line too where the cuts agree.
-    assert any(not text.endswith(run[-1]) for text, run in zip(found[100:], runs))
+    own = lambda: [f"line {rng.random()}" for _ in range(rng.randint(1, 9))]
+    runs = [[f"shared {i} {k}" for k in range(3 + i % 8)] for i in range(100)]
+    texts = ["\n".join(own() + run + own()) for run in runs] + ["\n\n".join(own() + run + own() * (i % 2)) for i, run in enumerate(runs)]
+    texts += ["", None, "\n\n", "one", "x\nx\nx\nx", texts[0], "\n".join(f"long {k}" for k in range(50_000))]
+    assert all("".join(split_lines(t)) == (t or "") for t in texts)
+    rows = [(i, t, "a", "b", 3) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, repeated string, own_row string, N_Lines int").withColumnRenamed("own_row", "own.row")
+    found = remove_repeated_chunks(frame).orderBy("doc_id").collect()
+    assert found[0] == found[1] and len(found) == len(rows) + 1 and found[0]["own.row"] == "b" and found[0]["repeated"] == "a"
+    left = [r["text"] for r in found[1:]]
+    # The first copies stay whole; of the second ones, all repeated lines go and no others.
+    assert left[:100] == texts[:100]
+    for before, after in zip(texts[100:200], left[100:200]):
+        assert [x for x in before.split("\n") if x.startswith("line")] == [x for x in after.split("\n") if x]
+    assert left[200:] == ["", None, "\n\n", "one", "x\n", "", texts[-1]]
 
 
 def test_operators_take_empty_tables(spark):

@@ -46,6 +46,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """A column's name as an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)``: rows ``(node, component)``.
 

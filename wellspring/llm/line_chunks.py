@@ -1,86 +1,114 @@
 """Line deduplication with content-defined chunks.
 
-A document's lines are cut into chunks where the line hashes have a local minimum, and
-every two lines where those are far apart. The cuts depend on the lines around them only,
-so a repeated run of lines falls into the same chunks wherever it stands, except at its
-ends. Of a chunk of several lines that
-occurs more than once, the first occurrence stays and the others are removed, after
-their bytes have been compared.
+A rolling hash over the line hashes, two lines wide, chooses where chunks start: of every
+two neighbouring places, the one with the smaller hash. Each chunk has two lines, and
+chunks may overlap by one. Where a chunk starts depends on the lines around it only, so a
+repeated run of three lines or more holds the same chunk wherever it stands. Of a chunk
+that occurs more than once, the first occurrence stays and the others are removed, after
+their bytes have been compared, together with the line on either side that is repeated
+too. Nothing in a repeated run then lies outside a chunk or beside one.
 """
 
 from __future__ import annotations
 
 import zlib
+from hashlib import md5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructType
 
-from wellspring.llm.frames import append_columns, written
+from wellspring.llm.frames import append_columns, quoted, row_key, written
 
+_CHUNK = StructType().add("at", IntegerType()).add("chunk", StringType()).add("before", BinaryType()).add("after", BinaryType())
+_ARROW_CHUNK = pa.struct([("at", pa.int32()), ("chunk", pa.string()), ("before", pa.binary()), ("after", pa.binary())])
 
-def chunk_lines(text: str | None) -> list[str]:
-    """The text in chunks of two or three lines, line feeds included; joined they are the text.
 
-    Only a text of a single line has a chunk of one.
-    """
-    if not text:
-        return []
-    lines = [line + "\n" for line in text.split("\n")]
+def split_lines(text: str | None) -> list[str]:
+    """The text's lines, each with its line feed and the blank lines after it."""
+    lines: list[str] = []
+    for line in (text or "").split("\n"):
+        if lines and not line.strip():
+            lines[-1] += line + "\n"
+        else:
+            lines.append(line + "\n")
     lines[-1] = lines[-1][:-1]
-    if not lines[-1]:
-        lines.pop()
-    hashes = [zlib.crc32(line.strip().encode()) * 0x9E3779B1 & 0xFFFFFFFF for line in lines]
-    cuts = [i + 1 for i in range(1, len(lines) - 2) if hashes[i - 1] > hashes[i] <= hashes[i + 1]]
-    chunks, start = [], 0
-    for end in [*cuts, len(lines)]:
-        while start < end:
-            stop = start + 2 if end - start > 3 else end
-            chunks.append("".join(lines[start:stop]))
-            start = stop
-    return chunks
+    return lines
+
+
+def chunk_starts(lines: list[str]) -> list[int]:
+    """Where chunks start; of any two neighbouring places, at least one is chosen."""
+    hashes = [zlib.crc32(line.encode()) for line in lines]
+    rolling = [(a * 0x9E3779B97F4A7C15 + b * 0xC2B2AE3D27D4EB4F) % 2**64 >> 16 for a, b in zip(hashes, hashes[1:])]
+    if len(rolling) < 2:
+        return [0] * len(rolling)
+    return sorted({i if rolling[i] < rolling[i + 1] else i + 1 for i in range(len(rolling) - 1)})
+
+
+def _neighbour(lines: list[str], at: int) -> bytes | None:
+    return md5(lines[at].encode()).digest() if 0 <= at < len(lines) else None
+
+
+def _chunks(text: str | None) -> list[tuple]:
+    lines = [line.strip() for line in split_lines(text)]
+    return [(at, f"{lines[at]}\n{lines[at + 1]}", _neighbour(lines, at - 1), _neighbour(lines, at + 2)) for at in chunk_starts(lines) if lines[at]]
+
+
+def _without(lines: list[str], repeated: list[dict]) -> list[str]:
+    """The lines that no repeated chunk covers or extends to."""
+    plain, gone = [line.strip() for line in lines], set()
+    for found in repeated:
+        at = found["at"]
+        if f"{plain[at]}\n{plain[at + 1]}" == found["chunk"]:
+            gone |= {at, at + 1}
+            gone |= {i for i, side in ((at - 1, "before"), (at + 2, "after")) if found[side] and _neighbour(plain, i) == found[side]}
+    return [line for i, line in enumerate(lines) if i not in gone]
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents without the chunks of two or more lines that stand elsewhere before.
+    """The documents without the runs of lines that stand elsewhere before.
+
+    Returns all columns with ``text`` replaced by what is left, and with ``n_lines`` and
+    ``n_removed_lines`` (columns of those names are replaced). "Before" is by ``doc_id``
+    and place in the document; a null id comes first. The first occurrence of every line
+    stays, and so do lines that are repeated singly. About half of the repeated runs of
+    just two lines are found, and all longer ones.
 
-    Returns all columns with ``text`` replaced by what is left, and with ``n_chunks`` and
-    ``n_removed_chunks`` (columns of those names are replaced). "Before" is by ``doc_id``
-    and place in the document; a null id comes first. Single lines always stay. A null text
-    stays null and an empty one empty. A line feed at a chunk's end makes no difference. Rows that repeat an id and text count as one.
+    White space at a line's ends makes no difference, and blank lines belong to the line
+    before. A null text stays null and an empty one empty; both count as one line. Rows
+    that repeat an id and text count as one. No documents give no rows.
     """
 
     def prepare():
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            return [pa.array([[chunk.removesuffix("\n") for chunk in chunk_lines(text.as_py())] for text in batch.column("text")], pa.list_(pa.string()))]
-
-        return compute
+        return lambda batch: [pa.array([_chunks(text.as_py()) for text in batch.column("text")], pa.list_(_ARROW_CHUNK))]
 
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    chunked = append_columns(keyed.select("doc_id", "row_key", "text"), StructType().add("chunks", ArrayType(StringType())), prepare)
-    place = F.struct("doc_id", "row_key", "at").alias("place")
-    pieces = chunked.select("doc_id", "row_key", F.posexplode("chunks").alias("at", "chunk")).where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S")).select(F.xxhash64("chunk").alias("hash"), place, "chunk")
+    keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
+    chunked = append_columns(keyed, StructType().add("chunks", ArrayType(_CHUNK)), prepare).select("doc_id", "row_key", F.inline("chunks"))
+    pieces = chunked.select(F.xxhash64("chunk").alias("hash"), F.struct("doc_id", "row_key", "at").alias("place"), "chunk", "before", "after")
     # Grouping by the chunk itself compares the bytes of all that share its hash.
-    repeated = written(pieces.groupBy("hash", "chunk").agg(F.min("place").alias("first_place"), F.max("place").alias("last_place")).where("first_place <> last_place").drop("last_place"))
-    later = pieces.select("hash", "place").join(repeated, "hash").where("place <> first_place")
-    removed = later.groupBy("place.row_key").agg(F.collect_set(F.struct("place.at", "chunk")).alias("removed"))
+    first = F.min(F.struct("place", "before", "after")).alias("first")
+    repeated = written(pieces.groupBy("hash", "chunk").agg(first, F.max("place").alias("last")).where("first.place <> last").select("hash", "chunk", "first"))
+    later = pieces.select("hash", "place").join(repeated, "hash").where("place <> first.place")
+    found = later.groupBy("place.row_key").agg(F.collect_set(F.struct("place.at", "chunk", "first.before", "first.after")).alias("repeated"))
 
     def prepare_rest():
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             texts, sizes, gone = [], [], []
-            for text, drop in zip(batch.column("text"), batch.column("removed")):
-                chunks = chunk_lines(text.as_py())
-                dropped = {(x["at"], x["chunk"]) for x in drop.as_py() or ()}
-                kept = [chunk for at, chunk in enumerate(chunks) if (at, chunk.removesuffix("\n")) not in dropped]
+            for text, chunks in zip(batch.column("text"), batch.column("repeated")):
+                lines = split_lines(text.as_py())
+                kept = _without(lines, chunks.as_py() or [])
                 texts.append("".join(kept) if text.is_valid else None)
-                sizes.append(len(chunks))
-                gone.append(len(chunks) - len(kept))
+                sizes.append(len(lines))
+                gone.append(len(lines) - len(kept))
             return [pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())]
 
         return compute
 
-    fields = StructType().add("kept_text", StringType()).add("n_chunks", LongType()).add("n_removed_chunks", LongType())
-    out = append_columns(keyed.join(removed, "row_key", "left"), fields, prepare_rest)
-    kept = [F.col("kept_text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_chunks", "n_removed_chunks")]
-    return out.select(*kept, "n_chunks", "n_removed_chunks")
+    added = ["n_lines", "n_removed_lines"]
+    # One struct holds the other columns, whatever their names.
+    own = docs.select(F.struct(*(quoted(c) for c in docs.columns if c != "text")).alias("own"), row_key().alias("row_key"), "text")
+    fields = StructType().add("kept_text", StringType()).add(added[0], LongType()).add(added[1], LongType())
+    out = append_columns(own.join(found, "row_key", "left"), fields, prepare_rest)
+    kept = [F.col("kept_text").alias("text") if c == "text" else F.col("own")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return out.select(*kept, *added)

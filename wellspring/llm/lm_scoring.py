@@ -171,6 +171,5 @@ def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame |
     asking = packed.where("asks").select("block", "row_keys", "first", "vocabulary", "codes").groupBy("block")
     answers = counts.where("block IS NOT NULL").select("block", "shard", "target", "background").groupBy("block")
     scores = asking.cogroup(answers).applyInArrow(losses, "scored_key binary, n_words long, " + ", ".join(f"{x} double" for x in LOSSES))
-    added = ["n_words", *LOSSES]
-    own = docs.select(*(c for c in docs.columns if c.lower() not in added), row_key().alias(key))
+    own = docs.withColumn(key, row_key()).drop("n_words", *LOSSES)
     return own.join(scores.dropDuplicates(["scored_key"]), F.col(key) == F.col("scored_key")).drop(key, "scored_key")
