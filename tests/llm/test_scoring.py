@@ -139,7 +139,7 @@ def plain_losses(text: str, corpus: list[str], vocabulary: set[str]) -> float:
     return -sum(map(math.log, chances)) / len(words)
 
 
-@pytest.mark.parametrize("task_words", [1_000_000, 50])
+@pytest.mark.parametrize("task_words", [500_000, 50])
 def test_losses_match_a_plain_model(spark, monkeypatch, task_words):
     monkeypatch.setattr(lm_scoring, "TASK_WORDS", task_words)
     rng = random.Random(7)

@@ -30,7 +30,7 @@ from wellspring.llm.words import LOWER, blocks, mix
 #: Words that the single-word model adds, spread by its chances, to what follows a word.
 PRIOR = 2.0
 #: A counting task takes the entries of about this many words of text.
-TASK_WORDS = 1_000_000
+TASK_WORDS = 500_000
 LOSSES = ["target_loss", "background_loss", "loss_difference"]
 
 _KEY_BYTES = 32
@@ -65,6 +65,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = b"".join(batch.column("row_key")[block.rows].to_pylist())
             row = (keys, _planes(words.first.astype(np.int64)), _planes(np.diff(vocabulary, prepend=np.uint64(0))), _planes(codes.astype(np.uint32)), len(codes))
             yield from _rows(_BLOCKS, [row]).to_batches()
+    pa.default_memory_pool().release_unused()
 
 
 def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, ...]:
@@ -97,6 +98,7 @@ def _send(packed: DataFrame, shards: int) -> DataFrame:
                 asks = value["block"] if value["asks"] else None
                 rows = [(asks, value["in_target"], value["in_background"], int(shard[a]), _planes(np.diff(entries[a:b], prepend=np.uint64(0))), _planes(numbers[a:b])) for a, b in zip(cuts, cuts[1:])]
                 yield from _rows(_ENTRIES, rows).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return packed.select("block", "asks", "in_target", "in_background", "first", "vocabulary", "codes").mapInArrow(convert, _ENTRIES)
 
