@@ -73,7 +73,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     ``n_removed_lines`` (columns of those names are replaced). "Before" is by ``doc_id``
     and place in the document; a null id comes first. The first occurrence of every line
     stays, and so do lines that are repeated singly. About half of the repeated runs of
-    just two lines are found, and all longer ones.
+    just two lines are found, and all longer ones. A run's outermost line can stay where the
+    chunk beside it first stands next to another line.
 
     White space at a line's ends makes no difference, and blank lines belong to the line
     before. A null text stays null and an empty one empty; both count as one line. Rows
