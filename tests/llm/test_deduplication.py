@@ -14,7 +14,7 @@ from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_du
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import remove_repeated_chunks, split_lines
 from wellspring.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicate_groups, segment_keys, signature, size_classes
-from wellspring.llm.repeated_passages import remove_repeated_passages
+from wellspring.llm.repeated_passages import cut_passage, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -105,17 +105,33 @@ def test_rows_without_their_own_id_are_judged_by_text(spark):
     assert left - Counter(different[:4] + different[5:]) in (Counter([different[4]]), Counter([near[0]])) and left.total() == 6
 
 
-@pytest.mark.parametrize("anchor_passages", [500, 0])
-def test_repeated_passages(documents, monkeypatch, anchor_passages):
-    monkeypatch.setattr(repeated_passages, "ANCHOR_PASSAGES", anchor_passages)
+@pytest.mark.parametrize("phrase_passages", [500, 1])
+def test_repeated_passages(documents, monkeypatch, phrase_passages):
+    monkeypatch.setattr(repeated_passages, "PHRASE_PASSAGES", phrase_passages)
     split = [(i, (t or "").encode().split()) for i, t, _ in make_documents()]
     windows = Counter(tuple(w[k : k + 12]) for _, w in split for k in range(len(w) - 11))
     expected = Counter()
     for doc_id, words in split:
         gone = {k + i for k in range(len(words) - 11) if windows[tuple(words[k : k + 12])] > 1 for i in range(12)}
         expected[doc_id, len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()] += 1
-    found = remove_repeated_passages(documents, 12).select("doc_id", "n_words", "n_removed", "text").collect()
-    assert Counter(map(tuple, found)) == expected
+    named = documents.withColumnsRenamed({"kept": "removed"}).withColumns({"row_key": F.lit("a"), "own.row": F.lit("b"), "N_Words": F.lit("c")})
+    found = remove_repeated_passages(named, 12)
+    assert found.columns == ["doc_id", "text", "removed", "row_key", "own.row", "n_words", "n_removed"]
+    assert {(r["row_key"], r["own.row"]) for r in found.collect()} == {("a", "b")}
+    assert Counter(map(tuple, found.select("doc_id", "n_words", "n_removed", "text").collect())) == expected
+
+
+@pytest.mark.parametrize(("size", "length"), [(8, 35), (8, 12), (22, 35), (34, 35), (5, 6)])
+def test_parts_of_a_passage_hold_their_phrase(size, length):
+    longer = size + (length - size + 1) // 2
+    for at in range(length - size + 1):
+        for windows in range(1, at + 2):
+            words = [b"w"] * (windows + length - 1)
+            if at + size > length:
+                continue
+            parts = cut_passage(words, at, size, length)
+            assert [w for first, end, _ in parts for w in range(first, end)] == list(range(windows))
+            assert all(end - 1 <= place and place + longer <= first + length for first, end, place in parts)
 
 
 def test_repeated_lines(spark):

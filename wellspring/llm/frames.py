@@ -15,6 +15,10 @@ from wellspring.session import work_dir
 #: garbage-collected; a job of many steps would otherwise hold them all.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Keys with more than this part of the rows are dealt to ``SPREAD`` tasks by a join.
+HEAVY_SHARE = 1000
+SPREAD = 64
+
 
 def written(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept as a table under the shared checkpoint folder.
@@ -51,6 +55,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join with a lookup that has each key once, with its number of rows as ``n``.
+
+    A key that holds more than one in ``HEAVY_SHARE`` of the rows is dealt to many tasks.
+    There can't be more such keys than that, so their list is small enough to broadcast.
+    """
+    least = (lookup.agg(F.sum("n")).first()[0] or 0) // HEAVY_SHARE
+    copies = F.when(F.col("n") > max(least, 1), F.lit(SPREAD)).otherwise(1)
+    heavy = lookup.where(F.col("n") > max(least, 1)).select(*keys, F.lit(SPREAD).alias("spread"))
+    part = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "spread"), F.lit(0)).cast("int")
+    dealt = rows.join(F.broadcast(heavy), keys, "left").withColumn("spread", part)
+    copied = lookup.select("*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("spread")).drop("n")
+    return dealt.join(copied, [*keys, "spread"]).drop("spread")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an edge list ``(a, b)``: rows ``(node, component)``.
 
