@@ -13,7 +13,7 @@ from wellspring.llm import near_duplicates, repeated_passages
 from wellspring.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
 from wellspring.llm.frames import components
 from wellspring.llm.line_chunks import remove_repeated_chunks, split_lines
-from wellspring.llm.near_duplicates import drop_near_duplicates, may_link, near_duplicate_groups, segment_keys, signature, size_classes
+from wellspring.llm.near_duplicates import candidate_families, drop_near_duplicates, may_link, near_duplicate_groups, segment_keys, signature, size_classes, spare_keys
 from wellspring.llm.repeated_passages import cut_passage, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, kept string"
@@ -82,6 +82,30 @@ def test_linked_sets_share_a_key(percent, size, more):
         assert len(np.intersect1d(*keys))
 
 
+@pytest.mark.parametrize(("percent", "size", "more"), [(80, 8, 2), (80, 40, 10), (80, 300, 75), (90, 90, 10), (90, 700, 70)])
+def test_linked_sets_share_more_keys_than_are_spare(percent, size, more):
+    rng = np.random.default_rng(size)
+    for _ in range(300):
+        larger = rng.integers(0, 2**64, size + more, dtype=np.uint64)
+        left = []
+        for shingles in (np.sort(larger), np.sort(larger[:size])):
+            keys = segment_keys(shingles, percent, *size_classes(percent))
+            spare = spare_keys(shingles, percent, *size_classes(percent))[: len(keys)]
+            # Whatever the order of keys is, each set leaves out its last ones.
+            left.append(np.concatenate([np.sort(keys[spare == n])[: np.count_nonzero(spare == n) - n] for n in set(spare.tolist())]))
+        assert len(np.intersect1d(*left))
+
+
+def test_common_phrases_make_no_family(spark):
+    rng = random.Random(3)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(12)) for i in range(40)]
+    texts = [" ".join(f"{phrases[(i + j) % 40]} " + " ".join(f"w{rng.random()}" for _ in range(60)) for j in range(4)) for i in range(200)]
+    copies = [f"{t} end" for t in texts[:3]]
+    frame = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    families = Counter(r["family"] for r in candidate_families(frame, 5, 80).collect())
+    assert sorted(families.values()) == [2, 2, 2]
+
+
 def test_bitmaps_never_rule_out_a_link():
     rng = np.random.default_rng(5)
     for size in (1, 9, 600, 5000):

@@ -9,6 +9,10 @@ Each set therefore sends out one key per segment, and only sets that share a key
 A segment holds several shingles, so documents that merely share a common passage do
 not meet.
 
+Sets that link have more than one key in common, unless they are small. A set can therefore
+leave out some of its keys, and it leaves out the most common ones. Phrases found in many
+documents would otherwise chain most of a corpus into one family of candidates.
+
 Empty segments send no key. A set with so few others that ``d`` differences can reach
 them all also sends its first shingles in hash order, so many that two such sets that
 link have one in common. This concerns short texts, and few others.
@@ -67,27 +71,46 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return lower, differing + differing // 10 + 1
 
 
+def _cut_segments(shingles: np.ndarray, percent: int, lower: np.ndarray, segments: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    """For each size class in which the set may meet another: the class, the segment of each
+    shingle, where segments start, and how many of them a linked set has unchanged at least."""
+    size = len(shingles)
+    own = int(np.searchsorted(lower, size, "right")) - 1
+    least = int(np.searchsorted(lower, -(-size * percent // 100), "right")) - 1
+    for k in range(least, own + 1):
+        segment = ((shingles >> np.uint64(32)) * np.uint64(segments[k])) >> np.uint64(32)
+        cut = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+        yield k, segment, cut, len(cut) - min(size, int(lower[k + 1]) - 1) * (100 - percent) // percent
+
+
 def segment_keys(shingles: np.ndarray, percent: int, lower: np.ndarray, segments: np.ndarray) -> np.ndarray:
     """One key per hash segment, for each size class in which the set may meet another.
 
     Where differences may reach all segments that aren't empty, first shingles are keys too.
     """
     size = len(shingles)
-    own = int(np.searchsorted(lower, size, "right")) - 1
-    least = int(np.searchsorted(lower, -(-size * percent // 100), "right")) - 1
     keys, reachable = [], False
-    for k in range(least, own + 1):
-        segment = ((shingles >> np.uint64(32)) * np.uint64(segments[k])) >> np.uint64(32)
-        cut = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+    for k, segment, cut, unchanged in _cut_segments(shingles, percent, lower, segments):
         content = np.add.reduceat(mix(shingles), cut)
         keys.append(mix(content + mix(segment[cut] * np.uint64(2**20) + np.uint64(k))))
-        reachable |= len(cut) <= min(size, int(lower[k + 1]) - 1) * (100 - percent) // percent
+        reachable |= unchanged <= 0
     if reachable:
         # A linked set has at least ``percent`` of this one's shingles.
         keys.append(mix(shingles[: size + 1 - -(-size * percent // 100)] ^ np.uint64(_FIRST)))
     return np.concatenate(keys)
 
 
+def spare_keys(shingles: np.ndarray, percent: int, lower: np.ndarray, segments: np.ndarray) -> np.ndarray:
+    """For each of the :func:`segment_keys`, how many keys with that number the set can leave out.
+
+    A linked set that meets this one by such keys has more of them in common with it.
+    """
+    parts = [(len(cut), max(unchanged - 1, 0)) for _, _, cut, unchanged in _cut_segments(shingles, percent, lower, segments)]
+    # First shingles follow in some sets; all of them are needed.
+    counts, spare = zip(*parts, (len(shingles), 0))
+    return np.repeat(spare, counts)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The bitmap of a set: one bit for each shingle, which others may share.
 
@@ -221,7 +244,7 @@ def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def set_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The :func:`segment_keys` of every set: ``set_id, key``.
+    """The :func:`segment_keys` of every set and their :func:`spare_keys`: ``set_id, key, spare``.
 
     A task sends the keys of equal texts once. They aren't kept beside the sets, as they would
     take more room than the texts.
@@ -234,11 +257,32 @@ def set_keys(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 new = {_set_id(s, n): s for s in sets if len(s)}
                 new = {k: s for k, s in new.items() if k not in sent}
                 sent.update(new)
-                keys = [segment_keys(s, percent, lower, segments) for s in new.values()]
-                ids = np.repeat(np.fromiter(new, np.int64, len(new)), [len(k) for k in keys])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))], ["set_id", "key"])
+                if new:
+                    keys = [segment_keys(s, percent, lower, segments) for s in new.values()]
+                    spare = [spare_keys(s, percent, lower, segments)[: len(k)] for s, k in zip(new.values(), keys)]
+                    ids = np.repeat(np.fromiter(new, np.int64, len(new)), [len(k) for k in keys])
+                    columns = [pa.array(ids), pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(spare), pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, ["set_id", "key", "spare"])
+
+    return docs.select("text").mapInArrow(convert, "set_id long, key long, spare int")
+
 
-    return docs.select("text").mapInArrow(convert, "set_id long, key long")
+def candidate_families(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Sets that may link, with their family: ``set_id, family``. Sets that link share one.
+
+    Of the keys that two linked sets have in common, the rarest is never among the spare ones
+    that either leaves out, as all the others are more common.
+    """
+    same_key = Window.partitionBy("key")
+    counted = set_keys(docs, n, percent).select(
+        "*", F.count("*").over(same_key).alias("n"), (F.min("set_id").over(same_key) < F.max("set_id").over(same_key)).alias("shared")
+    )
+    # Equal texts in several tasks send the same keys.
+    shared = counted.where("shared").drop("shared").distinct()
+    commonest = F.row_number().over(Window.partitionBy("set_id", "spare").orderBy(F.desc("n"), "key"))
+    kept = shared.withColumn("place", commonest).where("place > spare")
+    families = components(kept.select(F.col("set_id").alias("a"), F.min("set_id").over(same_key).alias("b")))
+    return families.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
 def _family_blocks(members: DataFrame, percent: int) -> DataFrame:
@@ -277,10 +321,8 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     """Links ``(a, b)`` between set ids, enough to connect each component."""
     # One document sends its text for each set.
     sender = "row_key" if "row_key" in sets.columns else "doc_id"
-    smallest = F.min("set_id").over(Window.partitionBy("key"))
-    families = components(set_keys(docs, n, percent).select(F.col("set_id").alias("a"), smallest.alias("b")))
     classes = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(sender).alias("sender"), *[F.first(c).alias(c) for c in ("n_shingles", "lowest", "bits")])
-    members = written(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(classes, "set_id"))
+    members = written(candidate_families(docs, n, percent).join(classes, "set_id"))
 
     def possible(key: tuple, table: pa.Table) -> pa.Table:
         rows = zip(*(table.column(c).to_pylist() for c in ("n_shingles", "lowest", "set_id", "block", "bits")))
