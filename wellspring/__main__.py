@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.add_argument("--source", choices=["access", "supply"], default="access")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    stream.add_argument("--compact-every", type=int, help="compact the output every N micro-batches")
+    stream.add_argument("--compact-every", type=int, help="compact the output after N micro-batches, then each time their number doubles")
     args = parser.parse_args(argv)
     if args.command == "stream":
         return _stream(args)
