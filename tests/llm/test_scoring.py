@@ -3,9 +3,11 @@
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +159,40 @@ def test_losses_match_a_plain_model(spark, monkeypatch, task_words):
             assert np.allclose([r["target_loss"], r["background_loss"], r["loss_difference"]], [*expected, expected[0] - expected[1]])
 
 
+def test_blocks_hold_all_texts_in_order(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 60)
+    monkeypatch.setattr(lm_scoring, "PIECE_BYTES", 100)
+    rng = random.Random(5)
+    texts = [None, "", *(" ".join(rng.choices("red green blue one two".split(), k=rng.choice([0, 3, 20, 90]))) for _ in range(60)), " "]
+    keys = [bytes([k]) * 32 for k in range(len(texts))]
+    batches = [pa.record_batch([pa.array(keys[k : k + 25]), pa.array(texts[k : k + 25], pa.string())], ["row_key", "text"]) for k in range(0, len(texts), 25)]
+    found, places = [], {}
+    blocks = [row for part in lm_scoring._pack(iter(batches)) for row in part.to_pylist()]
+    for row in blocks:
+        first = lm_scoring._values(row["first"], np.int64)
+        words = np.cumsum(lm_scoring._values(row["vocabulary"], np.uint64))[lm_scoring._values(row["codes"], np.uint32)]
+        assert len(words) == row["n_words"] == first[-1]
+        found += [words[a:b].tolist() for a, b in zip(first, first[1:])]
+    expected = [(text or "").split() for text in texts]
+    order = list(dict.fromkeys(itertools.chain(*expected)))
+    assert len(blocks) > 5 and b"".join(row["row_keys"] for row in blocks) == b"".join(keys)
+    assert [[places.setdefault(word, len(places)) for word in text] for text in found] == [[order.index(word) for word in text] for text in expected]
+
+
+def test_packing_takes_little_memory():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(4_000)]
+    batch = pa.record_batch([pa.array([b"k" * 32] * len(texts)), pa.array(texts)], ["row_key", "text"])
+    tracemalloc.start()
+    try:
+        sizes = [n for part in lm_scoring._pack(iter([batch])) for n in part.column("n_words").to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 1_200_000
+
+
 def test_losses_without_corpora(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert score_documents(empty, empty).count() == 0

@@ -31,6 +31,11 @@ from wellspring.llm.words import LOWER, blocks, mix
 PRIOR = 2.0
 #: A counting task takes the entries of about this many words of text.
 TASK_WORDS = 500_000
+#: A block has about this many words and texts; larger ones send fewer entries in all.
+BLOCK_WORDS = 350_000
+PIECE_BYTES = 256 << 10
+#: Rows go to Python in batches of this size: both sides hold a batch in memory, and rows are long.
+BATCH_BYTES = "4m"
 LOSSES = ["target_loss", "background_loss", "loss_difference"]
 
 _KEY_BYTES = 32
@@ -57,20 +62,37 @@ def _values(planes: bytes, kind: type) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as word hashes: the distinct ones, and each word's place in them."""
+    """Blocks of texts as word hashes: the distinct ones, and each word's place in them.
+
+    Words are hashed a piece of text at a time, since that takes many times the text's size.
+    """
+    pieces, size = [], 0
     for batch in batches:
-        for block in blocks(batch.column("text")):
-            words = block.words()
-            vocabulary, codes = np.unique(words.hashes(LOWER[block.data]), return_inverse=True)
-            keys = b"".join(batch.column("row_key")[block.rows].to_pylist())
-            row = (keys, _planes(words.first.astype(np.int64)), _planes(np.diff(vocabulary, prepend=np.uint64(0))), _planes(codes.astype(np.uint32)), len(codes))
-            yield from _rows(_BLOCKS, [row]).to_batches()
+        for piece in blocks(batch.column("text"), PIECE_BYTES):
+            words = piece.words()
+            more = len(words.starts) + len(words.first)
+            if pieces and size + more > BLOCK_WORDS:
+                yield from _block(pieces).to_batches()
+                pieces, size = [], 0
+            keys = b"".join(batch.column("row_key")[piece.rows].to_pylist())
+            pieces.append((keys, np.diff(words.first), words.hashes(LOWER[piece.data])))
+            size += more
+    if pieces:
+        yield from _block(pieces).to_batches()
     pa.default_memory_pool().release_unused()
 
 
-def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, ...]:
-    """A block's sorted distinct words and pairs, their numbers, and for each word its own
-    place in them, that of its pair with the word before, and whether it opens a text."""
+def _block(pieces: list[tuple[bytes, np.ndarray, np.ndarray]]) -> pa.Table:
+    """One row of row keys, numbers of words by text, and word hashes."""
+    keys, numbers, hashes = zip(*pieces)
+    first = np.cumsum(np.concatenate([[0], *numbers]), dtype=np.int64)
+    vocabulary, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+    return _rows(_BLOCKS, [(b"".join(keys), _planes(first), _planes(np.diff(vocabulary, prepend=np.uint64(0))), _planes(codes.astype(np.uint32)), len(codes))])
+
+
+def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A block's words and then its pairs of neighbours in a text, as hashes; and for each
+    word whether it opens a text, and so is no pair's second word."""
     starts = _values(first, np.int64)
     words = np.cumsum(_values(vocabulary, np.uint64))[_values(codes, np.uint32)]
     opens = np.zeros(len(words), bool)
@@ -78,10 +100,7 @@ def _entries(first: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray,
     inner = np.flatnonzero(~opens)
     # The lowest bit tells pairs from words.
     pairs = mix(mix(words[inner - 1]) + words[inner]) | np.uint64(1)
-    entries, at, numbers = np.unique(np.concatenate([words & ~np.uint64(1), pairs]), return_inverse=True, return_counts=True)
-    pair_at = np.zeros(len(words), np.int64)
-    pair_at[inner] = at[len(words) :]
-    return entries, numbers, at[: len(words)], pair_at, opens
+    return np.concatenate([words & ~np.uint64(1), pairs]), opens
 
 
 def _send(packed: DataFrame, shards: int) -> DataFrame:
@@ -91,7 +110,7 @@ def _send(packed: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 value = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                entries, numbers, *_ = _entries(value["first"], value["vocabulary"], value["codes"])
+                entries, numbers = np.unique(_entries(value["first"], value["vocabulary"], value["codes"])[0], return_counts=True)
                 shard = ((entries >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
                 cuts = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(shard)]
                 numbers = numbers.astype(np.uint32)
@@ -145,18 +164,22 @@ def score_documents(docs: DataFrame, target: DataFrame, background: DataFrame |
         part = texts.mapInArrow(_pack, _BLOCKS).select("*", *(F.lit(flag).alias(name) for flag, name in zip(flags, ("asks", "in_target", "in_background"))))
         packed = part if packed is None else packed.union(part)
     # Written, because blocks must stay as they are while their counts are gathered.
-    packed = written(packed.withColumn("block", F.monotonically_increasing_id()))
+    packed = written(packed.withColumn("block", F.monotonically_increasing_id()), BATCH_BYTES)
     size = lambda side: F.coalesce(F.sum(F.when(F.col(side), F.col("n_words"))), F.lit(0))
     n_words, *sizes = packed.agg(F.coalesce(F.sum("n_words"), F.lit(0)), size("in_target"), size("in_background")).first()
 
     shards = 1 + n_words // TASK_WORDS
-    counts = written(_send(packed, shards).groupBy("shard").applyInArrow(_count, _COUNTS))
+    counts = written(_send(packed, shards).groupBy("shard").applyInArrow(_count, _COUNTS), BATCH_BYTES)
     n_vocabulary = 1 + (counts.agg(F.sum("vocabulary")).first()[0] or 0)
 
     def losses(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: block.column(name)[0].as_py() for name in ("row_keys", "first", "vocabulary", "codes")}
         keys = row.pop("row_keys")
-        _, _, at, pair_at, opens = _entries(**row)
+        entries, opens = _entries(**row)
+        # Places in the sorted distinct entries, which is the order of the answers.
+        places = np.unique(entries, return_inverse=True)[1]
+        at, pair_at = places[: len(opens)], np.zeros(len(opens), np.int64)
+        pair_at[~opens] = places[len(opens) :]
         first = _values(row["first"], np.int64)
         answers, means = answers.sort_by("shard"), []
         for side, size in zip(("target", "background"), sizes):
