@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from wellspring.operators.peers import nearest_peers
-from wellspring.operators.series import coverage_breaks, never_falling, steady_coverage
+from wellspring.operators.series import coverage_breaks, never_falling, steady_coverage, yearly_series
 
 
 def make_rows(seed: int = 2) -> list[tuple]:
@@ -30,6 +30,24 @@ def agreed(rows) -> dict:
     return {c: s for c, s in series.items() if s}
 
 
+def test_series_hold_each_agreed_value_once_after_one_shuffle(spark):
+    rows = [(f"A{area}", year, area % 90 + year % 7) for area in range(400) for year in range(2000, 2006)]
+    rows += [(None, 2001, 4), (None, 2001, 4), ("", 2001, 6), ("A0", None, 3), ("A1", None, 3), ("A1", None, 5)]
+    rows += [("A2", 2003, None), ("A3", 2000, -1), ("TORN", 2001, 1), ("TORN", 2001, 2), ("EMPTY", 2001, None)]
+    series = yearly_series(spark.createDataFrame(rows * 3, "code string, year int, basic int").repartition(7))
+    assert series._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+
+    values = {}
+    for code, year, value in rows:
+        if value is not None:
+            values.setdefault(code, {}).setdefault(year, set()).add(value)
+    found = series.collect()
+    assert len(found) == len(values) - 1  # TORN has no agreed value
+    for code, years, series_values in found:
+        agreed = {y: v for y, (v, *others) in values[code].items() if not others}
+        assert years == sorted(agreed, key=lambda y: (y is not None, y)) and series_values == [agreed[y] for y in years]
+
+
 def test_steady_series_are_the_closest_that_never_fall(spark):
     rows = make_rows()
     found = {(r["code"], r["year"]): (r["basic"], r["steady_basic"]) for r in steady_coverage(spark.createDataFrame(rows, "code string, year int, basic int")).collect()}

Periods of steady trend (coverage_breaks): an area's series is gathered in one shuffle

Symptom: Dividing the series of 2.5 million rows wrote 75 MB of shuffle for an input of 29 MB.
Evidence: Rows were shuffled by area and year to find the agreed values (44 MB), and those again by area to gather each series (30 MB).
Fix: Rows are grouped by area at once. Each task first drops repeated pairs of year and value, so an area with very many rows stays small; years whose values disagree are then left out of the gathered series. Smoothed series (steady_coverage) are gathered the same way.
Effect: at 1 GB of input CPU 395 -> 394 s, shuffle 0.85 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 235 -> 0 MB; at 6 GB of input CPU 1671 -> 1462 s, shuffle 5.45 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 23 -> 36 s, peak JVM execution memory of a task 638 -> 0 MB; with hot keys, at 1 GB of input CPU 418 -> 350 s, shuffle 0.72 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 201 -> 0 MB.

@@ -20,9 +20,24 @@ def country_code() -> Column:
     return F.substring_index("code", ".", 1)
 
 
-def agreed_values(df: DataFrame, measure: str = "basic") -> DataFrame:
-    """``code, year`` and the agreed value of ``measure``, where there is one."""
-    per_year = df.where(F.col(measure).isNotNull()).groupBy("code", "year").agg(F.min(measure).alias(measure), F.max(measure).alias("highest"))
+def agreed_values(df: DataFrame, measure: str = "basic", *, by_code: bool = False) -> DataFrame:
+    """``code, year`` and the agreed value of ``measure``, where there is one.
+
+    With ``by_code`` there is one row per code, ``code, series``: its pairs of year and agreed
+    value in order. Rows are then shuffled once, by code, after each task has dropped repeats.
+    """
+    known = df.where(F.col(measure).isNotNull())
+    if by_code:
+        pairs = known.groupBy("code").agg(F.sort_array(F.collect_set(F.struct("year", measure))).alias("pairs"))
+
+        def same_year(pair: Column, place: Column) -> Column:
+            other = F.get("pairs", place)
+            return other.isNotNull() & pair["year"].eqNullSafe(other["year"])
+
+        # The pairs are different and in order, so values of a year that disagree are neighbours.
+        agreed = F.filter("pairs", lambda pair, i: ~same_year(pair, i - 1) & ~same_year(pair, i + 1))
+        return pairs.select("code", agreed.alias("series")).where(F.size("series") > 0)
+    per_year = known.groupBy("code", "year").agg(F.min(measure).alias(measure), F.max(measure).alias("highest"))
     return per_year.where(F.col(measure) == F.col("highest")).drop("highest")
 
 

@@ -24,8 +24,8 @@ EQUAL = 1e-6
 
 def yearly_series(df: DataFrame, measure: str = "basic") -> DataFrame:
     """One row per code: its years in order and their agreed values, ``code, years, values``."""
-    values = agreed_values(df, measure).groupBy("code").agg(F.sort_array(F.collect_list(F.struct("year", F.col(measure).alias("value")))).alias("series"))
-    return values.select("code", F.col("series.year").alias("years"), F.col("series.value").alias("values"))
+    series = agreed_values(df, measure, by_code=True)
+    return series.select("code", F.col("series.year").alias("years"), F.col(f"series.{measure}").alias("values"))
 
 
 def never_falling(values: np.ndarray, series: np.ndarray) -> np.ndarray:
